@@ -177,11 +177,18 @@ def ensemble_scoring(spark: SparkSession, tables_dir: str, run_id: int | None =
     return model.ensemble_scores(examples_frame(spark, tables_dir), nets)
 
 
+AGREEMENT_SCHEMA = (
+    "image_set STRING, n BIGINT, n_agree BIGINT, both_correct BIGINT, only_a_correct BIGINT, "
+    "only_b_correct BIGINT, both_wrong BIGINT"
+)
+
+
 def run_agreement(spark: SparkSession, tables_dir: str, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
     if run_a is None or run_b is None:
         runs = default_run(spark, tables_dir, n=2)
         if len(runs) < 2:
-            raise ValueError("two runs with usable checkpoints are needed")
+            # Fewer than two runs have a usable model: there is nothing to compare.
+            return spark.createDataFrame([], AGREEMENT_SCHEMA)
         run_a, run_b = runs
     preds = model.pair_predictions(
         examples_frame(spark, tables_dir), load_checkpoint(spark, tables_dir, run_a), load_checkpoint(spark, tables_dir, run_b)
