@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digitspark.functions.columns import image_checks, is_valid_image
+from digitspark.functions.columns import is_valid_image
 
 KEY = ["image_set", "record_no"]
 
@@ -21,37 +21,45 @@ def dedupe_images(images: DataFrame) -> DataFrame:
 
 
 def validate_images(images: DataFrame) -> DataFrame:
-    """One row per distinct ``image_id`` with its copy count and first failing check."""
-    per_id = images.groupBy("image_id").agg(
+    """One row per distinct ``image_id`` with its copy count and first failing check.
+
+    Only the byte length of the pixels crosses the shuffle, not the pixels.
+    """
+    per_id = images.withColumn("_n_bytes", F.length("pixels")).groupBy("image_id").agg(
         F.first("image_set").alias("image_set"),
         F.first("record_no").alias("record_no"),
         F.first("height").alias("height"),
         F.first("width").alias("width"),
-        F.first("pixels").alias("pixels"),
+        F.first("_n_bytes").alias("n_bytes"),
         F.count(F.lit(1)).alias("copies"),
     )
-    n_bytes, reason = image_checks(F.col("pixels"), F.col("height"), F.col("width"))
+    n = F.col("n_bytes")
+    reason = (
+        F.when(n.isNull(), F.lit("null_pixels"))
+        .when((F.col("height") != 28) | (F.col("width") != 28), F.lit("bad_shape"))
+        .when(n != F.col("height") * F.col("width"), F.lit("bad_length"))
+    )
     return per_id.select(
         "image_id",
         "image_set",
         "record_no",
-        n_bytes.cast("int").alias("n_bytes"),
+        n.cast("int").alias("n_bytes"),
         "copies",
         reason.isNull().alias("valid"),
         reason.alias("reason"),
     )
 
 
-def latest_valid_images(images: DataFrame) -> DataFrame:
+def latest_valid_images(images: DataFrame, with_pixels: bool = True) -> DataFrame:
     """Per (image_set, record_no): the valid image row with the latest ``ingested_at``,
-    ties to the larger ``image_id``."""
+    ties to the larger ``image_id``. Without ``with_pixels`` only ids cross the shuffle."""
     valid = images.where(is_valid_image(F.col("pixels"), F.col("height"), F.col("width")))
-    return (
-        valid.groupBy(*KEY)
-        .agg(F.max(F.struct("ingested_at", "image_id", "pixels")).alias("_img"))
-        .select(*KEY, F.col("_img.image_id").alias("image_id"), F.col("_img.pixels").alias("pixels"),
-                F.col("_img.ingested_at").alias("image_ingested_at"))
-    )
+    fields = ["ingested_at", "image_id"] + (["pixels"] if with_pixels else [])
+    out = valid.groupBy(*KEY).agg(F.max(F.struct(*fields)).alias("_img"))
+    cols = [F.col("_img.image_id").alias("image_id")]
+    if with_pixels:
+        cols.append(F.col("_img.pixels").alias("pixels"))
+    return out.select(*KEY, *cols, F.col("_img.ingested_at").alias("image_ingested_at"))
 
 
 def latest_images(images: DataFrame) -> DataFrame:
@@ -82,20 +90,19 @@ def label_in_range(label: Column) -> Column:
     return label.between(0, 9)
 
 
-def build_examples(images: DataFrame, labels: DataFrame) -> DataFrame:
+def build_examples(images: DataFrame, labels: DataFrame, with_pixels: bool = True) -> DataFrame:
     """Clean labelled images: one row per (image_set, record_no) having a valid
     image and a current label in 0..9. An older valid label never replaces an
-    invalid current one."""
-    imgs = latest_valid_images(images)
+    invalid current one. Without ``with_pixels`` the rows carry ids only."""
+    imgs = latest_valid_images(images, with_pixels)
     labs = current_labels(labels).where(label_in_range(F.col("label")))
-    return imgs.join(labs.select(*KEY, "label"), KEY, "inner").select(
-        "image_set", "record_no", "image_id", "pixels", F.col("label").cast("int").alias("label")
-    )
+    cols = ["image_set", "record_no", "image_id"] + (["pixels"] if with_pixels else [])
+    return imgs.join(labs.select(*KEY, "label"), KEY, "inner").select(*cols, F.col("label").cast("int").alias("label"))
 
 
 def rejected_labels(images: DataFrame, labels: DataFrame) -> DataFrame:
     """Current labels that are out of range or have no valid image, with the reason."""
-    imgs = latest_valid_images(images).select(*KEY, F.lit(True).alias("_has_image"))
+    imgs = latest_valid_images(images, with_pixels=False).select(*KEY, F.lit(True).alias("_has_image"))
     cur = current_labels(labels)
     return (
         cur.join(imgs, KEY, "left")

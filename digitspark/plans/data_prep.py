@@ -23,10 +23,10 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "digit_images"), read_table(spark, tables_dir, "digit_labels")
 
 
-def examples_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def examples_frame(spark: SparkSession, tables_dir: str, with_pixels: bool = True) -> DataFrame:
     """The clean labelled-image table as a lazy plan (no write)."""
     images, labels = _inputs(spark, tables_dir)
-    return records.build_examples(images, labels)
+    return records.build_examples(images, labels, with_pixels)
 
 
 def examples_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,12 +91,12 @@ def pair_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def set_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     images, labels = _inputs(spark, tables_dir)
-    return records.set_counts(images, labels, records.build_examples(images, labels))
+    return records.set_counts(images, labels, records.build_examples(images, labels, with_pixels=False))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = read_table(spark, tables_dir, "digit_classes")
-    return content.class_balance(examples_frame(spark, tables_dir), classes)
+    return content.class_balance(examples_frame(spark, tables_dir, with_pixels=False), classes)
 
 
 def duplicate_image_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def flatten_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str, image_set: str = MAIN_SET, seed: int = 10) -> DataFrame:
-    ex = examples_frame(spark, tables_dir).where(F.col("image_set") == image_set)
+    ex = examples_frame(spark, tables_dir, with_pixels=False).where(F.col("image_set") == image_set)
     return batching.seeded_shuffle(ex.select("image_set", "record_no", "image_id"), seed=seed)
 
 
