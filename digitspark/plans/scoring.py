@@ -50,6 +50,24 @@ def load_checkpoint(spark: SparkSession, tables_dir: str, run_id: int, epoch: in
     return model.collect_model(rows, n_params)
 
 
+def load_checkpoints(spark: SparkSession, tables_dir: str, run_id: int, epochs: list[tuple[int, int]]) -> dict[int, network.Network]:
+    """Several rank-0 checkpoints of one run, collected with a single query.
+
+    ``epochs`` lists (epoch, n_params); their total is checked against the
+    model size limit before anything is collected.
+    """
+    if sum(n for _, n in epochs) > model.MAX_MODEL_PARAMS:
+        raise ValueError("the checkpoints together exceed the model size limit")
+    params, _ = _ckpt_tables(spark, tables_dir)
+    wanted = [e for e, _ in epochs]
+    pdf = (
+        params.where((F.col("run_id") == run_id) & (F.col("rank") == 0) & F.col("epoch").isin(wanted))
+        .select("epoch", "layer", "out_idx", "in_idx", "value")
+        .toPandas()
+    )
+    return {int(e): network.from_frame(rows) for e, rows in pdf.groupby("epoch")}
+
+
 def default_model(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> network.Network:
     run_id = run_id if run_id is not None else default_run(spark, tables_dir)[0]
     return load_checkpoint(spark, tables_dir, run_id)
@@ -155,10 +173,7 @@ def sampled_accuracy_estimate(spark: SparkSession, tables_dir: str, run_id: int
 
 def checkpoint_learning_curve(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     run_id = run_id if run_id is not None else default_run(spark, tables_dir, most_checkpoints=True)[0]
-    epochs = usable_epochs(spark, tables_dir, run_id)
-    if sum(n for _, n in epochs) > model.MAX_MODEL_PARAMS:
-        raise ValueError("the run's checkpoints together exceed the model size limit")
-    models = {ep: load_checkpoint(spark, tables_dir, run_id, ep) for ep, _ in epochs}
+    models = load_checkpoints(spark, tables_dir, run_id, usable_epochs(spark, tables_dir, run_id))
     totals = model.multi_model_totals(examples_frame(spark, tables_dir), models)
     return totals.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -173,7 +188,8 @@ def checkpoint_learning_curve(spark: SparkSession, tables_dir: str, run_id: int
 def ensemble_scoring(spark: SparkSession, tables_dir: str, run_id: int | None = None, last: int = 3) -> DataFrame:
     run_id = run_id if run_id is not None else default_run(spark, tables_dir, most_checkpoints=True)[0]
     epochs = usable_epochs(spark, tables_dir, run_id)[-last:]
-    nets = [load_checkpoint(spark, tables_dir, run_id, ep) for ep, _ in epochs]
+    models = load_checkpoints(spark, tables_dir, run_id, epochs)
+    nets = [models[ep] for ep, _ in epochs]
     return model.ensemble_scores(examples_frame(spark, tables_dir), nets)
 
 
