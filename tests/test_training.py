@@ -128,3 +128,11 @@ def test_several_models_train_side_by_side(spark, examples, start):
 def test_no_full_batch_fails(spark, examples, start):
     with pytest.raises(ValueError, match="no full batch"):
         fit(spark, examples.limit(100), hidden=(8,), epochs=1, start=start)
+
+
+def test_model_waves_respect_the_size_limit():
+    from digitspark.plans.training import model_waves
+
+    waves = model_waves({1: 60, 2: 50, 3: 10, 4: 100, 5: 1}, limit=100)
+    assert waves == [[1], [2, 3], [4], [5]]
+    assert sorted(k for w in waves for k in w) == [1, 2, 3, 4, 5]
