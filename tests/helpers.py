@@ -7,7 +7,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 7)
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

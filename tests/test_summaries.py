@@ -149,3 +149,62 @@ def test_rollup_and_tag_changes(spark, lines):
     roll = {r.tag_char: r for r in ops.rollup_by_tag_char(ops.keyed_summary(parsed)).collect()}
     assert roll[None].n_keys == 2 and roll["测"].n_entities == 1
     assert ops.tag_changes(parsed).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_jobs_match_plain_reading_of_the_tables(spark, data_root, scale):
+    import collections
+
+    from digitspark.plans import summaries as jobs
+
+    tables = os.path.join(data_root, scale)
+    raw = spark.read.parquet(f"{tables}/summary_lines.parquet").collect()
+    lines = {r.line_id: r for r in raw}
+    parsed = {}
+    for lid, r in lines.items():
+        reason, fields = python_parse(r.line)
+        parsed[lid] = (r.file_name, r.line_no, reason, fields)
+    got = {r.line_id: r for r in jobs.csv_parse(spark, tables).collect()}
+    assert set(got) == set(parsed)
+    for lid, (_, _, reason, fields) in parsed.items():
+        assert got[lid].reason == reason, lines[lid].line
+        if fields:
+            assert (got[lid].entity_id, got[lid].tag, *[got[lid][m] for m in ops.MEASURES]) == fields
+
+    totals = collections.defaultdict(lambda: [0] * 9)
+    for _, _, reason, fields in parsed.values():
+        if reason is None:
+            t = totals[fields[:2]]
+            for i in range(9):
+                t[i] += fields[2 + i]
+    keyed = {(r.entity_id, r.tag): [r[m] for m in ops.MEASURES] for r in jobs.keyed_summary(spark, tables).collect()}
+    assert keyed == dict(totals)
+
+    best = sorted(totals.items(), key=lambda kv: (-kv[1][5], kv[0][0], kv[0][1]))[:10]
+    top = jobs.summary_top_entities(spark, tables).orderBy("rank").collect()
+    assert [(r.entity_id, r.tag, r.value) for r in top] == [(k[0], k[1], v[5]) for k, v in best]
+
+    sums = {k: sum(v) for k, v in totals.items()}
+    ranks = {(r.entity_id, r.tag): r["rank"] for r in jobs.summary_measure_ranks(spark, tables).collect()}
+    for k, s in sums.items():
+        assert ranks[k] == 1 + sum(1 for x in sums.values() if x > s)
+
+    by_entity = collections.defaultdict(set)
+    last = {}
+    for file_name, line_no, reason, fields in parsed.values():
+        if reason is None:
+            by_entity[fields[0]].add(fields[1])
+            if fields[0] not in last or (file_name, line_no) > last[fields[0]][0]:
+                last[fields[0]] = ((file_name, line_no), fields[1])
+    changes = {r.entity_id: (r.n_tags, r.tags, r.latest_tag) for r in jobs.tag_changes(spark, tables).collect()}
+    assert changes == {e: (len(t), sorted(t), last[e][1]) for e, t in by_entity.items() if len(t) > 1}
+
+    report = {r.file_name: r for r in jobs.summary_file_report(spark, tables).collect()}
+    for f in {r.file_name for r in raw}:
+        ids = [r.line_id for r in raw if r.file_name == f]
+        mine = {lid: v for lid, v in parsed.items() if v[0] == f}
+        assert report[f].rows == len(ids) and report[f].lines == len(set(ids))
+        assert report[f].deliveries == max(collections.Counter(ids).values())
+        assert report[f].valid == sum(1 for v in mine.values() if v[2] is None)
+        assert report[f].cr_lines == sum(1 for lid in mine if lines[lid].line.endswith("\r"))
+        assert report[f].bom == any(lines[lid].line.startswith("\ufeff") for lid in mine if lines[lid].line_no == 0)
