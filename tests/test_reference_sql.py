@@ -71,3 +71,36 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     res = duck(tables_dir).execute(SQL[name])
     assert [d[0] for d in res.description] == got.columns
     assert sorted_rows(got.collect()) == sorted_rows(res.fetchall())
+
+
+def test_label_merge_is_idempotent_and_order_free(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from digitspark.sources.label_table import LabelTable
+
+    labels = spark.read.parquet(f"{sf001}/digit_labels.parquet")
+    whole = LabelTable(spark, tempfile.mkdtemp(prefix="labels-"))
+    whole.merge(labels)
+    parts = LabelTable(spark, tempfile.mkdtemp(prefix="labels-"))
+    cut = labels.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    late, early = labels.where(F.col("ingested_at") > cut), labels.where(F.col("ingested_at") <= cut)
+    parts.merge(late)
+    parts.merge(early)
+    assert parts.merge(late) == 0
+    assert sorted_rows(parts.read().collect()) == sorted_rows(whole.read().collect())
+
+
+def test_training_refuses_unmatched_sets(spark, sf001):
+    from digitspark.plans.training import check_set_counts
+
+    images = spark.read.parquet(f"{sf001}/digit_images.parquet")
+    labels = spark.read.parquet(f"{sf001}/digit_labels.parquet")
+    counts = {r.image_set: r.matched for r in data_prep.set_count_check(spark, sf001).collect()}
+    for image_set, matched in counts.items():
+        if matched:
+            check_set_counts(images, labels, image_set)
+        else:
+            with pytest.raises(ValueError, match="labels"):
+                check_set_counts(images, labels, image_set)
