@@ -7,6 +7,8 @@ nine non-negative integer measures.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +67,14 @@ def csv_parse(summary_lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", "file_name", "line_no", "valid", "reason", "entity_id", "tag", *MEASURES)
 
 
+def keyed_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key with the sum of every measure (combined map-side)."""
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def keyed_summary(parsed: DataFrame) -> DataFrame:
     """Totals of m1..m9 per (entity_id, tag) over valid parsed lines."""
-    return parsed.where(F.col("valid")).groupBy("entity_id", "tag").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return keyed_totals(parsed.where(F.col("valid")), ["entity_id", "tag"], MEASURES)
 
 
 def top_entities(summary: DataFrame, measure: str = "m6", top: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digitspark.functions.columns import md5_key, relu_strict, safe_ratio, softmax, wilson_interval
-from digitspark.operators import batching, checkpoints, model, network
+from digitspark.operators import batching, checkpoints, metrics, model, network
 from digitspark.plans.data_prep import MAIN_SET, examples_frame
 from digitspark.sources.tables import read_table
 
@@ -81,10 +81,7 @@ def score_images(spark: SparkSession, tables_dir: str, run_id: int | None = None
 
 
 def accuracy(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    scored = score_images(spark, tables_dir, run_id)
-    return scored.rollup("image_set").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("correct"), 1)).alias("n_correct")
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n"))
+    return metrics.accuracy(score_images(spark, tables_dir, run_id), ["image_set"], with_total=True)
 
 
 def accuracy_by_class(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:

@@ -41,14 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     session has neither, creates a private folder and registers it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="digitspark-")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/digitspark/{name}-{uuid.uuid4().hex[:12]}"
@@ -60,8 +72,8 @@ def ship_package(spark: SparkSession) -> None:
     Functions passed to ``mapInArrow`` and Python data sources are pickled by
     reference, so executors must be able to import this package.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
+    sc = _context(spark)
+    key = sc.applicationId if sc is not None else f"connect-{spark.session_id}"
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -75,7 +87,10 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    if sc is not None:
+        sc.addPyFile(zip_path)
+    else:
+        spark.addArtifacts(zip_path, pyfile=True)
     _SHIPPED.add(key)
 
 
