@@ -58,6 +58,16 @@ def xavier_init(spark: SparkSession, widths: Sequence[int] = DEFAULT_WIDTHS, mag
     return out
 
 
+def widths_params(widths: Sequence[int]) -> int:
+    """Parameters (weights and biases) of a network with these layer widths."""
+    return int(sum(widths[i] * (widths[i - 1] + 1) for i in range(1, len(widths))))
+
+
+def initial_model(spark: SparkSession, widths: Sequence[int] = DEFAULT_WIDTHS, magnitude: float = 2.0, seed: int = 10) -> network.Network:
+    """``xavier_init`` collected as NumPy arrays (its size is known from the widths)."""
+    return collect_model(xavier_init(spark, widths, magnitude, seed), widths_params(widths))
+
+
 def collect_model(params: DataFrame, expected: int | None = None) -> network.Network:
     """Collect one model's (layer, out_idx, in_idx, value) rows into NumPy arrays.
 

@@ -237,13 +237,13 @@ def softmax_layer(spark: SparkSession, tables_dir: str, run_id: int | None = Non
 
 
 def mlp_forward(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
-    net = model.collect_model(model.xavier_init(spark, seed=seed))
+    net = model.initial_model(spark, seed=seed)
     scored = model.score_examples(examples_frame(spark, tables_dir), net)
     return scored.select("image_set", "record_no", "label", "probability", "prediction", "correct")
 
 
 def initial_loss(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
-    net = model.collect_model(model.xavier_init(spark, seed=seed))
+    net = model.initial_model(spark, seed=seed)
     scored = model.score_examples(examples_frame(spark, tables_dir), net)
     return scored.rollup("image_set").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("correct"), 1)).alias("n_correct"), F.avg("loss").alias("mean_loss")
