@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitspark.functions.text import nfkc_array, strip_unicode_space
+from digitspark.runtime import checkpoint_root
 from digitspark.operators.ordering import value_ranks
 
 MEASURES = [f"m{i}" for i in range(1, 10)]
@@ -96,8 +97,14 @@ def rollup_by_tag_char(summary: DataFrame) -> DataFrame:
 
 
 def measure_ranks(summary: DataFrame) -> DataFrame:
+    """Competition rank of every (entity_id, tag) row by the sum of its measures.
+
+    The totals feed three branches (quantile buckets, ranks, row count), so they
+    are written once to the checkpoint folder instead of being recomputed.
+    """
     total = sum((F.col(m) for m in MEASURES[1:]), F.col(MEASURES[0]))
-    with_total = summary.select("entity_id", "tag", total.alias("total"))
+    checkpoint_root(summary.sparkSession)
+    with_total = summary.select("entity_id", "tag", total.alias("total")).checkpoint(eager=True)
     ranks = value_ranks(with_total.select("total"), "total", descending=True)
     n_rows = with_total.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_k", F.lit(0))
     out = (
