@@ -96,11 +96,6 @@ def flatten_tensor(image: Column) -> Column:
     return F.flatten(F.flatten(image))
 
 
-def argmax_first(arr: Column) -> Column:
-    """0-based index of the first largest element."""
-    return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
-
-
 def softmax(logits: Column) -> Column:
     """Numerically stable softmax of an ARRAY<DOUBLE>: exp(z - max z) / sum."""
 

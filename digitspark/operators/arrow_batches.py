@@ -24,33 +24,8 @@ def pixel_matrix(arr: pa.Array, width: int) -> np.ndarray:
     return data[offsets[0] : offsets[-1]].reshape(n, width)
 
 
-def double_list_matrix(arr: pa.Array) -> np.ndarray:
-    """(rows, k) float64 matrix from an ARRAY<DOUBLE> column with equal lengths."""
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    n = len(arr)
-    if n == 0:
-        return np.zeros((0, 0))
-    if arr.null_count:
-        raise ValueError("null feature vector")
-    lengths = arr.value_lengths().to_numpy(zero_copy_only=False)
-    if not np.all(lengths == lengths[0]):
-        raise ValueError("ragged feature vectors")
-    values = arr.flatten()
-    if values.null_count:
-        raise ValueError("null feature value")
-    mat = values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, int(lengths[0]))
-    if not np.all(np.isfinite(mat)):
-        raise ValueError("non-finite feature value")
-    return mat
-
-
 def list_array(mat: np.ndarray) -> pa.Array:
     """ARRAY<DOUBLE> Arrow column from a (rows, k) matrix."""
     n, k = mat.shape
     offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(mat.reshape(-1).astype(np.float64)))
-
-
-def column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)

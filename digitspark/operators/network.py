@@ -87,15 +87,6 @@ def sgd_step(net: Network, grads, n: int, lr: float, wd: float) -> Network:
     return [(w - lr * (gw / n + wd * w), b - lr * (gb / n)) for (w, b), (gw, gb) in zip(net, grads)]
 
 
-def check_features(x: np.ndarray) -> None:
-    if not np.all(np.isfinite(x)):
-        raise ValueError("non-finite features")
-
-
-def shapes(net: Network) -> list[tuple[int, int]]:
-    return [w.shape for w, _ in net]
-
-
 def n_params(net: Network) -> int:
     return int(sum(w.size + b.size for w, b in net))
 

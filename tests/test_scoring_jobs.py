@@ -7,7 +7,6 @@ import os
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pytest
 
 from digitspark.operators import network

@@ -5,7 +5,6 @@ import tempfile
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from digitspark.operators import summaries as ops
 from digitspark.plans.summaries import summary_job
