@@ -62,11 +62,11 @@ def label_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert all label deliveries into a persistent current-label table.
+    """Upsert the label deliveries into a persistent current-label table.
 
-    Delivery batches are the distinct ``ingested_at`` dates; merging is a
-    keyed "latest wins" aggregation, so any grouping or order of deliveries
-    gives the same table and re-merging a delivery changes nothing.
+    The stored labels are merged as one delivery; merging is a keyed "latest
+    wins" aggregation, so any split, grouping or order of deliveries gives the
+    same table and re-merging a delivery changes nothing.
     """
     from digitspark.sources.label_table import LabelTable
 
