@@ -83,6 +83,20 @@ def collect_model(params: DataFrame, expected: int | None = None) -> network.Net
     return network.from_frame(pdf)
 
 
+def model_waves(sizes: dict[int, int], limit: int | None = None) -> list[list[int]]:
+    """Split models into waves whose total parameter count fits what may be shipped to tasks."""
+    limit = limit or MAX_MODEL_PARAMS
+    waves: list[list[int]] = []
+    total = 0
+    for key in sorted(sizes):
+        if not waves or total + sizes[key] > limit:
+            waves.append([])
+            total = 0
+        waves[-1].append(key)
+        total += sizes[key]
+    return waves
+
+
 def model_frame(spark: SparkSession, net: network.Network) -> DataFrame:
     """A small model as a parameter DataFrame (bounded by the network size)."""
     cols = network.to_columns(net)
@@ -210,6 +224,46 @@ def multi_model_totals(examples: DataFrame, models: dict[int, network.Network])
     )
 
 
+def keyed_model_totals(rows: DataFrame, models: dict[int, network.Network]) -> DataFrame:
+    """Score every row with the model named by its ``model`` column; totals per model.
+
+    Each task keeps one partial (rows, correct, loss sum) per model it met, so
+    only those partials are shuffled.
+    """
+    runtime.ship_package(rows.sparkSession)
+    schema = "model BIGINT, n BIGINT, n_correct BIGINT, loss_sum DOUBLE"
+
+    def run(batches):
+        acc: dict[int, list] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = batch.column(batch.schema.get_field_index("model")).to_numpy(zero_copy_only=False)
+            x, y = _features(batch), _labels(batch)
+            for k in np.unique(keys):
+                sel = keys == k
+                _, pred, loss = network.score(models[int(k)], x[sel], y[sel])
+                a = acc.setdefault(int(k), [0, 0, 0.0])
+                a[0] += int(sel.sum())
+                a[1] += int((pred == y[sel]).sum())
+                a[2] += float(loss.sum())
+        if acc:
+            ks = list(acc)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ks, type=pa.int64()),
+                    pa.array([acc[k][0] for k in ks], type=pa.int64()),
+                    pa.array([acc[k][1] for k in ks], type=pa.int64()),
+                    pa.array([acc[k][2] for k in ks], type=pa.float64()),
+                ],
+                names=["model", "n", "n_correct", "loss_sum"],
+            )
+
+    return rows.select("model", "label", "pixels").mapInArrow(run, schema).groupBy("model").agg(
+        F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"), F.sum("loss_sum").alias("loss_sum")
+    )
+
+
 def ensemble_scores(examples: DataFrame, nets: list[network.Network]) -> DataFrame:
     """Mean of the models' probabilities per example, with its prediction."""
     runtime.ship_package(examples.sparkSession)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from digitspark.functions.columns import md5_key, relu_strict, safe_ratio, softmax, wilson_interval
 from digitspark.operators import batching, checkpoints, metrics, model, network
+from digitspark.operators.ordering import value_ranks
+from digitspark.operators.runs import run_options
 from digitspark.plans.data_prep import MAIN_SET, examples_frame
 from digitspark.sources.tables import read_table
 
@@ -218,6 +220,59 @@ def run_agreement(spark: SparkSession, tables_dir: str, run_a: int | None = None
     )
 
 
+def checkpoint_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's latest usable checkpoint scored on the examples of its own image set.
+
+    Runs are ranked by that accuracy (ties share a rank). Models are loaded and
+    shipped in waves whose total size fits the model size limit; within a wave
+    each example row is scored by the model of the run it belongs to.
+    """
+    params, files = _ckpt_tables(spark, tables_dir)
+    latest = {r["run_id"]: (r["epoch"], r["n_params"]) for r in checkpoints.latest_usable(params, files).collect()}
+    opts = run_options(read_table(spark, tables_dir, "train_runs")).select("run_id", "image_set")
+    examples = examples_frame(spark, tables_dir)
+    parts = []
+    for wave in model.model_waves({k: v[1] for k, v in latest.items()}):
+        pairs = spark.createDataFrame([(k, latest[k][0]) for k in wave], "run_id BIGINT, epoch INT")
+        pdf = (
+            params.where(F.col("rank") == 0)
+            .join(F.broadcast(pairs), ["run_id", "epoch"])
+            .select("run_id", "layer", "out_idx", "in_idx", "value")
+            .toPandas()
+        )
+        models = {int(k): network.from_frame(g) for k, g in pdf.groupby("run_id")}
+        rows = examples.join(opts.where(F.col("run_id").isin(wave)), "image_set").withColumnRenamed("run_id", "model")
+        parts.append(model.keyed_model_totals(rows, models))
+    if not parts:
+        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
+    totals = parts[0]
+    for p in parts[1:]:
+        totals = totals.unionByName(p)
+    epochs = spark.createDataFrame([(k, v[0]) for k, v in latest.items()], "model BIGINT, epoch INT")
+    scored = (
+        totals.join(epochs, "model")
+        .join(opts.withColumnRenamed("run_id", "model"), "model", "left")
+        .select(
+            F.col("model").alias("run_id"),
+            "epoch",
+            "image_set",
+            "n",
+            "n_correct",
+            (F.col("n_correct") / F.col("n")).alias("accuracy"),
+            (F.col("loss_sum") / F.col("n")).alias("mean_loss"),
+        )
+    )
+    ranks = value_ranks(scored.select("accuracy"), "accuracy", descending=True, n_buckets=16)
+    return scored.join(ranks.select("accuracy", "rank"), "accuracy").select(
+        "rank", "run_id", "epoch", "image_set", "n", "n_correct", "accuracy", "mean_loss"
+    )
+
+
+LEADERBOARD_SCHEMA = (
+    "rank BIGINT, run_id BIGINT, epoch INT, image_set STRING, n BIGINT, n_correct BIGINT, accuracy DOUBLE, mean_loss DOUBLE"
+)
+
+
 # ---------------------------------------------------------------- layers
 
 

@@ -116,3 +116,18 @@ def test_dead_units_and_layers(spark, sf001, truth):
     np.testing.assert_allclose(dense[truth["keys"][i]], zs[0][i], rtol=1e-9, atol=1e-12)
     soft = {(r.image_set, r.record_no): r.probability for r in scoring.softmax_layer(spark, sf001).collect()}
     np.testing.assert_allclose(soft[truth["keys"][i]], truth["p"][i], rtol=1e-9, atol=1e-15)
+
+
+def test_checkpoint_leaderboard_scores_each_run_on_its_own_set(spark, sf001, truth):
+    import duckdb as _duckdb
+
+    rows = scoring.checkpoint_leaderboard(spark, sf001).collect()
+    assert [r.run_id for r in rows] == [truth["run"]]
+    con = _duckdb.connect()
+    con.execute(f"CREATE VIEW train_runs AS SELECT * FROM read_parquet('{sf001}/train_runs.parquet')")
+    image_set = con.execute(reference_sql()["run_options"] + f" WHERE run_id = {truth['run']}").fetchone()[3]
+    sel = (truth["ex"].image_set == image_set).to_numpy()
+    ok = truth["pred"] == truth["y"]
+    assert rows[0].image_set == image_set and rows[0].rank == 1
+    assert rows[0].n == int(sel.sum()) and rows[0].n_correct == int(ok[sel].sum())
+    assert rows[0].mean_loss == pytest.approx(truth["loss"][sel].mean(), rel=1e-9)

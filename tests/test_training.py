@@ -131,7 +131,7 @@ def test_no_full_batch_fails(spark, examples, start):
 
 
 def test_model_waves_respect_the_size_limit():
-    from digitspark.plans.training import model_waves
+    from digitspark.operators.model import model_waves
 
     waves = model_waves({1: 60, 2: 50, 3: 10, 4: 100, 5: 1}, limit=100)
     assert waves == [[1], [2, 3], [4], [5]]
