@@ -38,11 +38,26 @@ def minute_windows(stream: DataFrame, watermark: str = "10 minutes") -> DataFram
     ).select("run_id", F.col("w.start").alias("window_start"), "batches", "samples", "n_correct")
 
 
+WINDOW_SCHEMA = "run_id BIGINT, window_start TIMESTAMP, batches BIGINT, samples BIGINT, n_correct BIGINT"
+
+
 def run_progress_windows(spark: SparkSession, source: str, work_dir: str, watermark: str = "10 minutes", files_per_trigger: int | None = None) -> DataFrame:
+    """Per-minute counts per run.
+
+    Two outputs: ``final/`` receives each window once the watermark has passed
+    its end (append mode, exactly once through the stream checkpoint), and
+    ``windows/`` keeps every window's latest value as it changes (update mode).
+    The returned table is the latest value of every window, final or not yet.
+    """
+    final = minute_windows(progress_stream(spark, source, files_per_trigger), watermark)
+    run_available(
+        final.writeStream.format("parquet").option("path", f"{work_dir}/final").outputMode("append"),
+        f"{work_dir}/state_final",
+    )
     sink = UpsertLog(f"{work_dir}/windows", ["run_id", "window_start"])
     agg = minute_windows(progress_stream(spark, source, files_per_trigger), watermark)
     run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
-    return sink.read(spark, "run_id BIGINT, window_start TIMESTAMP, batches BIGINT, samples BIGINT, n_correct BIGINT")
+    return sink.read(spark, WINDOW_SCHEMA)
 
 
 def run_progress_dedupe(spark: SparkSession, source: str, work_dir: str, watermark: str = "10 minutes", files_per_trigger: int | None = None) -> DataFrame:

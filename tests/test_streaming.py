@@ -114,3 +114,18 @@ def test_examples_ingest_equals_batch_build_after_restarts(spark, tables):
         spark.read.parquet(f"{tables}/digit_images.parquet"), spark.read.parquet(f"{tables}/digit_labels.parquet")
     )
     assert sorted_rows(got.collect()) == sorted_rows(expect.select(*got.columns).collect())
+
+
+def test_final_windows_are_appended_once(spark, tables):
+    folder, parts = split_table(f"{tables}/progress_log.parquet", 4)
+    work = tempfile.mkdtemp(prefix="sw-final-")
+    write_parts(parts[:2])
+    progress_streams.run_progress_windows(spark, folder, work, files_per_trigger=1)
+    write_parts(parts[2:])
+    latest = {(r.run_id, r.window_start): r.batches for r in
+              progress_streams.run_progress_windows(spark, folder, work, files_per_trigger=1).collect()}
+    final = spark.read.schema(progress_streams.WINDOW_SCHEMA).parquet(f"{work}/final").collect()
+    keys = [(r.run_id, r.window_start) for r in final]
+    assert len(keys) == len(set(keys))
+    for r in final:
+        assert latest[(r.run_id, r.window_start)] == r.batches
