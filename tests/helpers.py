@@ -1,13 +1,13 @@
 import datetime
 import math
 
+REL, ABS = 1e-9, 1e-12
+
 
 def norm(v):
-    """A comparable, hashable form of a Spark or DuckDB value."""
+    """A comparable form of a Spark or DuckDB value (floats kept as floats)."""
     if v is None:
         return None
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -21,6 +21,40 @@ def norm(v):
     return v
 
 
+def _skeleton(v):
+    """The value with floats blanked out, to line rows up before comparing floats."""
+    if isinstance(v, float):
+        return "f"
+    if isinstance(v, tuple):
+        return tuple(_skeleton(x) for x in v)
+    return (v is None, str(v))
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return (v is None, str(v))
+
+
 def sorted_rows(rows):
     out = [tuple(norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: (tuple(_skeleton(x) for x in r), tuple(str(_coarse(x)) for x in r)))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL, abs_tol=ABS)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, expected):
+    g, e = sorted_rows(got), sorted_rows(expected)
+    assert len(g) == len(e), (len(g), len(e))
+    for x, y in zip(g, e):
+        assert close(x, y), (x, y)

@@ -5,10 +5,10 @@ import os
 import duckdb
 import pytest
 
-from digitspark.plans import checkpoints, data_prep, progress
+from digitspark.plans import checkpoints, data_prep, progress, scoring
 from digitspark.plans.reference_sql import reference_sql
 
-from .helpers import sorted_rows
+from .helpers import assert_same_rows, sorted_rows
 
 JOBS = {
     "examples_build": data_prep.examples_build,
@@ -46,6 +46,18 @@ JOBS = {
     "run_completion": progress.run_completion,
     "training_progress": progress.training_progress,
     "flatten_features": data_prep.flatten_features,
+    "score_images": scoring.score_images,
+    "accuracy": scoring.accuracy,
+    "accuracy_by_class": scoring.accuracy_by_class,
+    "confusion_matrix": scoring.confusion_matrix,
+    "precision_recall": scoring.precision_recall,
+    "top_confident_errors": scoring.top_confident_errors,
+    "calibration_bins": scoring.calibration_bins,
+    "sampled_accuracy_estimate": scoring.sampled_accuracy_estimate,
+    "dense_layer": scoring.dense_layer,
+    "relu_layer": scoring.relu_layer,
+    "dead_hidden_units": scoring.dead_hidden_units,
+    "softmax_layer": scoring.softmax_layer,
 }
 SQL = reference_sql()
 
@@ -70,7 +82,7 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     got = JOBS[name](spark, tables_dir)
     res = duck(tables_dir).execute(SQL[name])
     assert [d[0] for d in res.description] == got.columns
-    assert sorted_rows(got.collect()) == sorted_rows(res.fetchall())
+    assert_same_rows(got.collect(), res.fetchall())
 
 
 def test_label_merge_is_idempotent_and_order_free(spark, sf001):

@@ -12,7 +12,7 @@ from digitspark.operators import records
 from digitspark.operators.runs import run_options
 from digitspark.streaming import checkpoint_watch, examples_ingest, progress_streams
 
-from .helpers import sorted_rows
+from .helpers import assert_same_rows
 
 
 def split_table(src, n_parts):
@@ -52,7 +52,7 @@ def test_run_monitor_equals_batch_totals_across_restarts(spark, tables):
         F.max("epoch").alias("last_epoch"),
         F.max("event_time").alias("last_event"),
     )
-    assert sorted_rows(got.collect()) == sorted_rows(expect.select(*got.columns).collect())
+    assert_same_rows(got.collect(), expect.select(*got.columns).collect())
 
 
 def test_speedometer_equals_block_report(spark, tables):
@@ -61,7 +61,7 @@ def test_speedometer_equals_block_report(spark, tables):
     every = run_options(spark.read.parquet(f"{tables}/train_runs.parquet")).select("run_id", "disp_batches")
     got = progress_streams.run_speedometer(spark, folder, every, tempfile.mkdtemp(prefix="sw-"), files_per_trigger=1)
     expect = progress_ops.block_report(spark.read.parquet(f"{tables}/progress_log.parquet"), every)
-    assert sorted_rows(got.collect()) == sorted_rows(expect.select(*got.columns).collect())
+    assert_same_rows(got.collect(), expect.select(*got.columns).collect())
 
 
 def test_dedupe_stream_has_each_record_once(spark, tables):
@@ -98,7 +98,7 @@ def test_checkpoint_watch_latest_committed(spark, tables):
     expect = files.groupBy("run_id").agg(
         F.max(F.struct("epoch", "written_at", "path")).alias("b"), F.countDistinct("epoch").alias("n_committed")
     ).select("run_id", "b.epoch", "b.path", "b.written_at", "n_committed")
-    assert sorted_rows(got.collect()) == sorted_rows(expect.collect())
+    assert_same_rows(got.collect(), expect.collect())
 
 
 def test_examples_ingest_equals_batch_build_after_restarts(spark, tables):
@@ -113,7 +113,7 @@ def test_examples_ingest_equals_batch_build_after_restarts(spark, tables):
     expect = records.build_examples(
         spark.read.parquet(f"{tables}/digit_images.parquet"), spark.read.parquet(f"{tables}/digit_labels.parquet")
     )
-    assert sorted_rows(got.collect()) == sorted_rows(expect.select(*got.columns).collect())
+    assert_same_rows(got.collect(), expect.select(*got.columns).collect())
 
 
 def test_final_windows_are_appended_once(spark, tables):
