@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from digitspark.plans import checkpoints, data_prep, progress, scoring
+from digitspark.plans import checkpoints, data_prep, progress, scoring, streams
 from digitspark.plans.reference_sql import reference_sql
 
 from .helpers import assert_same_rows, sorted_rows
@@ -58,12 +58,23 @@ JOBS = {
     "relu_layer": scoring.relu_layer,
     "dead_hidden_units": scoring.dead_hidden_units,
     "softmax_layer": scoring.softmax_layer,
+    "mlp_forward": scoring.mlp_forward,
+    "initial_loss": scoring.initial_loss,
+    "image_tensor": data_prep.image_tensor,
+    "stream_progress_dedupe": streams.stream_progress_dedupe,
+    "stream_speedometer": streams.stream_speedometer,
+    "stream_examples_ingest": streams.stream_examples_ingest,
+    "stream_run_monitor": streams.stream_run_monitor,
+    "stream_progress_windows": streams.stream_progress_windows,
+    "stream_checkpoint_watch": streams.stream_checkpoint_watch,
 }
+# Jobs whose input files are written from the tables first; compared in the entry-module tests.
+STAND_IN = {"idx_image_scan", "idx_label_scan"}
 SQL = reference_sql()
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(SQL) <= set(JOBS), set(SQL) - set(JOBS)
+    assert set(SQL) <= set(JOBS) | STAND_IN, set(SQL) - set(JOBS)
 
 
 def duck(tables_dir):
