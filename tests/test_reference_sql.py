@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from digitspark.plans import checkpoints, data_prep, progress, scoring, streams
+from digitspark.plans import checkpoints, data_prep, progress, scoring, streams, summaries
 from digitspark.plans.reference_sql import reference_sql
 
 from .helpers import assert_same_rows, sorted_rows
@@ -67,9 +67,17 @@ JOBS = {
     "stream_run_monitor": streams.stream_run_monitor,
     "stream_progress_windows": streams.stream_progress_windows,
     "stream_checkpoint_watch": streams.stream_checkpoint_watch,
+    "csv_parse": summaries.csv_parse,
+    "keyed_summary": summaries.keyed_summary,
+    "csv_write": summaries.csv_write,
+    "summary_top_entities": summaries.summary_top_entities,
+    "summary_rollup": summaries.summary_rollup,
+    "summary_measure_ranks": summaries.summary_measure_ranks,
+    "tag_changes": summaries.tag_changes,
+    "summary_file_report": summaries.summary_file_report,
 }
 # Jobs whose input files are written from the tables first; compared in the entry-module tests.
-STAND_IN = {"idx_image_scan", "idx_label_scan"}
+STAND_IN = {"idx_image_scan", "idx_label_scan", "csv_scan", "csv_summary_job"}
 SQL = reference_sql()
 
 
