@@ -136,3 +136,13 @@ def test_model_waves_respect_the_size_limit():
     waves = model_waves({1: 60, 2: 50, 3: 10, 4: 100, 5: 1}, limit=100)
     assert waves == [[1], [2, 3], [4], [5]]
     assert sorted(k for w in waves for k in w) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("bad", ["ragged", "null"])
+def test_bad_pixels_fail_training(spark, start, bad):
+    # Invented rows: 256 good images and one broken one.
+    rows = [(i, bytes(features(i)), i % 10) for i in range(256)]
+    rows.append((9999, bytes(features(1))[:783] if bad == "ragged" else None, 3))
+    df = spark.createDataFrame(rows, "image_id BIGINT, pixels BINARY, label INT")
+    with pytest.raises(ValueError, match="ragged"):
+        fit(spark, df, hidden=(8,), epochs=1, start=start)
