@@ -77,3 +77,33 @@ def test_gradient_partials_sum_to_whole_batch(spark):
     assert got[(1, 2, 5)][0] == pytest.approx(w1[2, 5], rel=1e-9, abs=1e-12)
     assert got[(1, 3, -1)][0] == pytest.approx(b1[3], rel=1e-9, abs=1e-12)
     assert got[(1, 3, -1)][1] == 128
+
+
+def test_layer_chain_equals_whole_network(spark):
+    from digitspark.operators import layers
+
+    params = model.xavier_init(spark, (784, 16, 8, 10))
+    net = model.collect_model(params)
+    ex = made_up_examples(spark, 200)
+    feats = ex.select("record_no", F.transform(
+        F.transform(F.regexp_extract_all(F.hex("pixels"), F.lit("(..)"), 1), lambda h: F.conv(h, 16, 10).cast("int")),
+        lambda v: v / 256.0).alias("x"))
+    h = layers.relu(layers.dense(feats, "x", params, 1, "z1"), "z1", "a1")
+    h = layers.relu(layers.dense(h, "a1", params, 2, "z2"), "z2", "a2")
+    out = layers.softmax(layers.dense(h, "a2", params, 3, "z3"), "z3")
+    got = {r.record_no: r.probability for r in out.select("record_no", "probability").collect()}
+    whole = {r.record_no: r.probability for r in model.score_examples(ex, net).collect()}
+    for k in whole:
+        np.testing.assert_allclose(got[k], whole[k], rtol=1e-9, atol=1e-15)
+
+
+def test_dense_rejects_ragged_vectors(spark):
+    from digitspark.operators import layers
+
+    params = spark.createDataFrame([(1, 0, -1, 0.5), (1, 0, 0, 1.0), (1, 0, 1, 2.0)],
+                                   "layer INT, out_idx INT, in_idx INT, value DOUBLE")
+    ok = spark.createDataFrame([([1.0, 1.0],)], "x ARRAY<DOUBLE>")
+    assert layers.dense(ok, "x", params, 1).first().z == [3.5]
+    bad = spark.createDataFrame([([1.0],)], "x ARRAY<DOUBLE>")
+    with pytest.raises(Exception, match="ragged"):
+        layers.dense(bad, "x", params, 1).collect()
