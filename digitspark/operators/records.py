@@ -90,20 +90,28 @@ def label_in_range(label: Column) -> Column:
     return label.between(0, 9)
 
 
-def build_examples(images: DataFrame, labels: DataFrame, with_pixels: bool = True) -> DataFrame:
+def build_examples(
+    images: DataFrame, labels: DataFrame, with_pixels: bool = True,
+    latest: DataFrame | None = None, current: DataFrame | None = None,
+) -> DataFrame:
     """Clean labelled images: one row per (image_set, record_no) having a valid
     image and a current label in 0..9. An older valid label never replaces an
-    invalid current one. Without ``with_pixels`` the rows carry ids only."""
-    imgs = latest_valid_images(images, with_pixels)
-    labs = current_labels(labels).where(label_in_range(F.col("label")))
+    invalid current one. Without ``with_pixels`` the rows carry ids only.
+    ``latest`` and ``current`` may pass already computed per-record choices."""
+    imgs = latest if latest is not None else latest_valid_images(images, with_pixels)
+    labs = (current if current is not None else current_labels(labels)).where(label_in_range(F.col("label")))
     cols = ["image_set", "record_no", "image_id"] + (["pixels"] if with_pixels else [])
     return imgs.join(labs.select(*KEY, "label"), KEY, "inner").select(*cols, F.col("label").cast("int").alias("label"))
 
 
-def rejected_labels(images: DataFrame, labels: DataFrame) -> DataFrame:
+def rejected_labels(
+    images: DataFrame, labels: DataFrame, latest: DataFrame | None = None, current: DataFrame | None = None
+) -> DataFrame:
     """Current labels that are out of range or have no valid image, with the reason."""
-    imgs = latest_valid_images(images, with_pixels=False).select(*KEY, F.lit(True).alias("_has_image"))
-    cur = current_labels(labels)
+    imgs = (latest if latest is not None else latest_valid_images(images, with_pixels=False)).select(
+        *KEY, F.lit(True).alias("_has_image")
+    )
+    cur = current if current is not None else current_labels(labels)
     return (
         cur.join(imgs, KEY, "left")
         .withColumn(

@@ -8,6 +8,7 @@ session's checkpoint root (or under ``out_dir`` when given).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,21 @@ def examples_build(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     runtime.ship_package(spark)
     images, labels = _inputs(spark, tables_dir)
     out = out_dir or runtime.new_work_dir(spark, "examples")
-    examples = records.build_examples(images, labels)
-    examples.write.mode("overwrite").partitionBy("image_set").parquet(f"{out}/examples")
+    # The per-record choices feed both the examples and the label quarantine;
+    # they are kept for the duration of the writes only.
+    latest = records.latest_valid_images(images).persist(StorageLevel.MEMORY_AND_DISK)
+    current = records.current_labels(labels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        examples = records.build_examples(images, labels, latest=latest, current=current)
+        examples.write.mode("overwrite").partitionBy("image_set").parquet(f"{out}/examples")
+        records.rejected_labels(images, labels, latest=latest, current=current).write.mode("overwrite").parquet(
+            f"{out}/quarantine_labels"
+        )
+    finally:
+        latest.unpersist()
+        current.unpersist()
     rejected_images = records.validate_images(images).where(~F.col("valid"))
     rejected_images.write.mode("overwrite").parquet(f"{out}/quarantine_images")
-    records.rejected_labels(images, labels).write.mode("overwrite").parquet(f"{out}/quarantine_labels")
     written = spark.read.parquet(f"{out}/examples")
     return written.select("image_set", "record_no", "image_id", "pixels", "label")
 
