@@ -53,6 +53,7 @@ def image_checks(pixels: Column, height: Column, width: Column) -> tuple[Column,
 
 
 def is_valid_image(pixels: Column, height: Column, width: Column) -> Column:
+    """Pixels present, declared 28 x 28, and exactly 784 bytes long."""
     return (
         pixels.isNotNull()
         & (height == IMAGE_SIDE)

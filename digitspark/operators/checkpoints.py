@@ -71,6 +71,7 @@ def usable_checkpoints(params: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def latest_usable(params: DataFrame, files: DataFrame) -> DataFrame:
+    """Per run with a usable checkpoint: its latest usable epoch, that file row, and usable / unusable epoch counts."""
     u = usable_checkpoints(params, files)
     return (
         u.groupBy("run_id")
@@ -92,6 +93,7 @@ def latest_usable(params: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def rank_copy_agreement(params: DataFrame) -> DataFrame:
+    """Per (run, epoch, rank > 0): keys shared with rank 0, differing values, missing and extra keys."""
     main = params.where(F.col("rank") == 0).select("run_id", "epoch", *PARAM_KEY, F.col("value").alias("_v0"))
     copies = params.where(F.col("rank") > 0)
     copy_ranks = copies.select("run_id", "epoch", "rank").distinct()
@@ -108,6 +110,7 @@ def rank_copy_agreement(params: DataFrame) -> DataFrame:
 
 
 def weight_norms(params: DataFrame) -> DataFrame:
+    """Per rank-0 (run, epoch, layer): weight and bias counts, L2 norms of finite values, largest magnitude, non-finite count."""
     p = params.where(F.col("rank") == 0)
     fin = is_finite(F.col("value"))
     w = F.col("in_idx") >= 0
@@ -124,6 +127,7 @@ def weight_norms(params: DataFrame) -> DataFrame:
 
 
 def weight_drift(params: DataFrame, files: DataFrame) -> DataFrame:
+    """Per run, consecutive usable epochs and layer: L2 distance of the parameters, base norm and their ratio."""
     u = usable_checkpoints(params, files).where(F.col("usable")).select("run_id", "epoch")
     # Consecutive usable epochs of a run: one row per checkpoint, windowed per run.
     w = Window.partitionBy("run_id").orderBy("epoch")
@@ -143,6 +147,7 @@ def weight_drift(params: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def model_average(params: DataFrame, files: DataFrame) -> DataFrame:
+    """Equal-weight mean of the qualifying rank copies of every multi-rank checkpoint, per parameter."""
     st = integrity(params, files).where(F.col("status") == "ok").select("run_id", "epoch", "rank")
     multi = params.select("run_id", "epoch", "rank").distinct().groupBy("run_id", "epoch").agg(
         F.count(F.lit(1)).alias("_ranks")
@@ -155,6 +160,7 @@ def model_average(params: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_reconciliation(params: DataFrame, files: DataFrame, options: DataFrame) -> DataFrame:
+    """Per (run, epoch, rank) in either table: which side has it, and the stored against the expected file path."""
     f = latest_file_rows(files).select(*CKPT, "path", F.lit(True).alias("_file"))
     p = params.select(*CKPT).distinct().withColumn("_params", F.lit(True))
     j = f.join(p, CKPT, "full_outer").join(options.select("run_id", "model_prefix"), "run_id", "left")

@@ -36,11 +36,13 @@ def forward(net: Network, x: np.ndarray) -> tuple[list[np.ndarray], list[np.ndar
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
+    """Row-wise softmax, shifted by each row's maximum."""
     e = np.exp(z - z.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
 
 
 def log_softmax(z: np.ndarray) -> np.ndarray:
+    """Row-wise log of the softmax, without forming small probabilities."""
     s = z - z.max(axis=1, keepdims=True)
     return s - np.log(np.exp(s).sum(axis=1, keepdims=True))
 
@@ -88,6 +90,7 @@ def sgd_step(net: Network, grads, n: int, lr: float, wd: float) -> Network:
 
 
 def n_params(net: Network) -> int:
+    """Number of weights and biases of a network."""
     return int(sum(w.size + b.size for w, b in net))
 
 

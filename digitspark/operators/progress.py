@@ -53,6 +53,7 @@ def block_report(log: DataFrame, disp_batches: DataFrame | None, default_every:
 
 
 def epoch_summary(log: DataFrame) -> DataFrame:
+    """Per (run, epoch): workers, batches, samples, accuracy, speed, first and last event and their span."""
     rows = dedupe_log(log)
     seconds, speed = _speed()
     return rows.groupBy("run_id", "epoch").agg(
@@ -67,6 +68,7 @@ def epoch_summary(log: DataFrame) -> DataFrame:
 
 
 def run_completion(log: DataFrame, options: DataFrame) -> DataFrame:
+    """Per run in the options or the log: configured and logged epochs, workers, samples and completeness."""
     rows = dedupe_log(log)
     per_run = rows.groupBy("run_id").agg(
         F.max("epoch").alias("last_epoch"),
@@ -110,6 +112,7 @@ def missing_steps(log: DataFrame) -> DataFrame:
 
 
 def straggler_workers(log: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Workers whose speed is below ``threshold`` times the median of their (run, epoch)."""
     rows = dedupe_log(log).where(F.col("elapsed_s") > 0)
     speeds = rows.groupBy("run_id", "epoch", "worker").agg((F.sum("n") / F.sum("elapsed_s")).alias("speed"))
     medians = speeds.groupBy("run_id", "epoch").agg(
@@ -123,6 +126,7 @@ def straggler_workers(log: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def throughput_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run: batches with a positive time and approximate 50th, 90th and 99th percentile speeds."""
     rows = dedupe_log(log).where(F.col("elapsed_s") > 0).withColumn("_speed", F.col("n") / F.col("elapsed_s"))
     q = F.percentile_approx("_speed", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_batches"), q.alias("_q")).select(
@@ -131,6 +135,7 @@ def throughput_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def run_leaderboard(log: DataFrame, runs: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` runs by training accuracy in their last logged epoch, ties to the smaller run id."""
     rows = dedupe_log(log)
     per_epoch = rows.groupBy("run_id", "epoch").agg(_accuracy().alias("accuracy"))
     last = per_epoch.groupBy("run_id").agg(F.max(F.struct("epoch", "accuracy")).alias("_last"))
@@ -147,6 +152,7 @@ def run_leaderboard(log: DataFrame, runs: DataFrame, top: int = 10) -> DataFrame
 
 
 def lateness_report(log: DataFrame, late_after_s: float = 60.0) -> DataFrame:
+    """Per run: rows, rows later than ``late_after_s``, early rows, the largest lateness and the late share."""
     rows = dedupe_log(log).withColumn("_late", seconds_between(F.col("logged_at"), F.col("event_time")))
     return rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -157,6 +163,7 @@ def lateness_report(log: DataFrame, late_after_s: float = 60.0) -> DataFrame:
 
 
 def daily_owner_usage(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per (owner, UTC day): runs, batches, samples and seconds."""
     rows = dedupe_log(log).withColumn("day", utc_day(F.col("event_time")))
     per_run_day = rows.groupBy("run_id", "day").agg(
         F.count(F.lit(1)).alias("_batches"),

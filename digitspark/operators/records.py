@@ -87,6 +87,7 @@ def current_labels(labels: DataFrame) -> DataFrame:
 
 
 def label_in_range(label: Column) -> Column:
+    """A class byte between 0 and 9."""
     return label.between(0, 9)
 
 

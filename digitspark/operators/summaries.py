@@ -60,10 +60,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def distinct_lines(summary_lines: DataFrame) -> DataFrame:
+    """One row per line_id (copies of a delivered file count once)."""
     return summary_lines.dropDuplicates(["line_id"])
 
 
 def csv_parse(summary_lines: DataFrame) -> DataFrame:
+    """One parsed row per distinct line with its first failing check, or typed fields when valid."""
     parsed = parse_lines(distinct_lines(summary_lines))
     return parsed.select("line_id", "file_name", "line_no", "valid", "reason", "entity_id", "tag", *MEASURES)
 
@@ -79,6 +81,7 @@ def keyed_summary(parsed: DataFrame) -> DataFrame:
 
 
 def top_entities(summary: DataFrame, measure: str = "m6", top: int = 10) -> DataFrame:
+    """The ``top`` rows with the largest ``measure``, ties by entity_id then tag, numbered from 1."""
     best = summary.orderBy(F.col(measure).desc(), "entity_id", "tag").limit(top)
     # At most ``top`` rows: numbering them in one partition is bounded.
     w = Window.orderBy(F.col(measure).desc(), "entity_id", "tag")
@@ -88,6 +91,7 @@ def top_entities(summary: DataFrame, measure: str = "m6", top: int = 10) -> Data
 
 
 def rollup_by_tag_char(summary: DataFrame) -> DataFrame:
+    """Rows, distinct entities and measure totals per first character of the tag, plus a grand total."""
     with_char = summary.withColumn("tag_char", F.substring("tag", 1, 1))
     return with_char.rollup("tag_char").agg(
         F.count(F.lit(1)).alias("n_keys"),
@@ -117,6 +121,7 @@ def measure_ranks(summary: DataFrame) -> DataFrame:
 
 
 def tag_changes(parsed: DataFrame) -> DataFrame:
+    """Entities with more than one distinct tag in valid lines, with the tag of their last line."""
     valid = parsed.where(F.col("valid"))
     return (
         valid.groupBy("entity_id")
@@ -143,6 +148,7 @@ def approx_distinct_entities(parsed: DataFrame, lg_config_k: int = 16) -> DataFr
 
 
 def file_report(summary_lines: DataFrame) -> DataFrame:
+    """Per file: stored rows, distinct lines, most copies of a line, valid and rejected lines, BOM and CR counts."""
     per_line = summary_lines.groupBy("file_name", "line_id").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("line").alias("line"), F.first("line_no").alias("line_no")
     )

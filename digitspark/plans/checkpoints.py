@@ -17,32 +17,39 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def latest_usable_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the latest epoch whose rank-0 checkpoint is committed, complete and finite, with usable and unusable counts."""
     return ops.latest_usable(*_tables(spark, tables_dir))
 
 
 def checkpoint_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every saved checkpoint copy: file record, commit flag, completeness and finiteness of its parameters."""
     return ops.integrity(*_tables(spark, tables_dir)).drop("written_at")
 
 
 def rank_copy_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare each checkpoint copy written by a rank above 0 with the rank-0 copy, parameter by parameter."""
     params, _ = _tables(spark, tables_dir)
     return ops.rank_copy_agreement(params)
 
 
 def weight_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rank-0 checkpoint and layer: weight and bias counts, L2 norms, largest magnitude and non-finite values."""
     params, _ = _tables(spark, tables_dir)
     return ops.weight_norms(params)
 
 
 def weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each layer moved between consecutive usable checkpoints of a run, absolutely and relative to its size."""
     return ops.weight_drift(*_tables(spark, tables_dir))
 
 
 def checkpoint_model_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-weight average of the complete, committed, finite rank copies of every multi-rank checkpoint."""
     return ops.model_average(*_tables(spark, tables_dir))
 
 
 def checkpoint_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match checkpoint file records with stored parameters and with the path the run's model prefix implies."""
     params, files = _tables(spark, tables_dir)
     opts = run_options(read_table(spark, tables_dir, "train_runs"))
     return ops.file_reconciliation(params, files, opts)

@@ -68,6 +68,7 @@ def image_validation(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def label_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct label record: value range, whether it is its record's current label, what superseded it, and image presence."""
     images, labels = _inputs(spark, tables_dir)
     return records.validate_labels(labels, images)
 
@@ -96,39 +97,47 @@ def dedupe_images(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def pair_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest image and current label per record, keeping records found on only one side."""
     images, labels = _inputs(spark, tables_dir)
     return records.pair_records(images, labels)
 
 
 def set_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per image set: image, label, valid-image, paired and example record counts, and whether the sides match."""
     images, labels = _inputs(spark, tables_dir)
     return records.set_counts(images, labels, records.build_examples(images, labels, with_pixels=False))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples per image set and class, and per class over all sets, with shares and class names."""
     classes = read_table(spark, tables_dir, "digit_classes")
     return content.class_balance(examples_frame(spark, tables_dir, with_pixels=False), classes)
 
 
 def duplicate_image_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of valid images with byte-identical pixels across records and sets."""
     images, _ = _inputs(spark, tables_dir)
     return content.duplicate_groups(images)
 
 
 def cross_set_leakage(spark: SparkSession, tables_dir: str, train_set: str = MAIN_SET) -> DataFrame:
+    """Examples of other sets that copy an example of the training set byte for byte, with both labels."""
     return content.cross_set_pairs(examples_frame(spark, tables_dir), train_set)
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical example images that carry more than one label, with the majority label and members."""
     return content.conflicting_label_groups(examples_frame(spark, tables_dir))
 
 
 def mean_image_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average scaled pixel value of each class at each of the 784 positions."""
     runtime.ship_package(spark)
     return content.mean_image_per_class(examples_frame(spark, tables_dir))
 
 
 def pixel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and shares of each pixel byte value per image set over valid images."""
     runtime.ship_package(spark)
     images, _ = _inputs(spark, tables_dir)
     return content.pixel_histogram(images)
@@ -148,6 +157,7 @@ def flatten_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str, image_set: str = MAIN_SET, seed: int = 10) -> DataFrame:
+    """Repeatable random position of every example of one image set (MD5 of '<seed>:<image_id>')."""
     ex = examples_frame(spark, tables_dir, with_pixels=False).where(F.col("image_set") == image_set)
     return batching.seeded_shuffle(ex.select("image_set", "record_no", "image_id"), seed=seed)
 
@@ -156,6 +166,7 @@ def minibatch(
     spark: SparkSession, tables_dir: str, image_set: str = MAIN_SET, seed: int = 10, batch_size: int = 128,
     drop_last: bool = True,
 ) -> DataFrame:
+    """Consecutive full mini-batches of the shuffled examples of one image set."""
     shuffled = seeded_shuffle(spark, tables_dir, image_set, seed)
     return batching.minibatch(shuffled, batch_size, drop_last).select(
         "image_set", "record_no", "image_id", "pos", "batch"
@@ -166,4 +177,5 @@ def shard_assignment(
     spark: SparkSession, tables_dir: str, image_set: str = MAIN_SET, seed: int = 10, batch_size: int = 128,
     shards: int = 4,
 ) -> DataFrame:
+    """Mini-batches dealt to training shards: size, first and last position, and training order."""
     return batching.shard_plan(minibatch(spark, tables_dir, image_set, seed, batch_size, True), shards)

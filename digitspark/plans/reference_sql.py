@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
+    """Job name to its DuckDB reference SQL, read from the ``sql`` folder."""
     folder = resources.files("digitspark.plans") / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

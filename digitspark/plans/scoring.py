@@ -71,6 +71,7 @@ def load_checkpoints(spark: SparkSession, tables_dir: str, run_id: int, epochs:
 
 
 def default_model(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> network.Network:
+    """The latest usable checkpoint of ``run_id``, or of the smallest run id that has one."""
     run_id = run_id if run_id is not None else default_run(spark, tables_dir)[0]
     return load_checkpoint(spark, tables_dir, run_id)
 
@@ -79,14 +80,17 @@ def default_model(spark: SparkSession, tables_dir: str, run_id: int | None = Non
 
 
 def score_images(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Every clean example scored with a saved model: probabilities, prediction, correctness and loss."""
     return model.score_examples(examples_frame(spark, tables_dir), default_model(spark, tables_dir, run_id))
 
 
 def accuracy(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Share of examples a saved model classifies correctly, per image set and overall."""
     return metrics.accuracy(score_images(spark, tables_dir, run_id), ["image_set"], with_total=True)
 
 
 def accuracy_by_class(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """A saved model's accuracy and mean loss per true class, with class names."""
     scored = score_images(spark, tables_dir, run_id)
     names = read_table(spark, tables_dir, "digit_classes").select(F.col("class_id").alias("label"), "name")
     per = scored.groupBy("label").agg(
@@ -100,6 +104,7 @@ def accuracy_by_class(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Examples per (true class, predicted class) with the share of the true class."""
     scored = score_images(spark, tables_dir, run_id)
     cells = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     per_label = scored.groupBy("label").agg(F.count(F.lit(1)).alias("_tot"))
@@ -107,6 +112,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 
 def precision_recall(spark: SparkSession, tables_dir: str, run_id: int | None = None, num_classes: int = 10) -> DataFrame:
+    """Per-class precision, recall and F1 of a saved model over all examples."""
     scored = score_images(spark, tables_dir, run_id)
     cells = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     classes = spark.range(num_classes).select(F.col("id").cast("int").alias("class_id"))
@@ -131,6 +137,7 @@ def precision_recall(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 
 def top_confident_errors(spark: SparkSession, tables_dir: str, run_id: int | None = None, top: int = 20) -> DataFrame:
+    """The twenty wrongly classified examples on which a saved model was most confident."""
     scored = score_images(spark, tables_dir, run_id).where(~F.col("correct"))
     scored = scored.select(
         "image_set",
@@ -147,6 +154,7 @@ def top_confident_errors(spark: SparkSession, tables_dir: str, run_id: int | Non
 
 
 def calibration_bins(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """A saved model's confidence against its accuracy in ten confidence bins."""
     scored = score_images(spark, tables_dir, run_id).withColumn("confidence", F.array_max("probability"))
     scored = scored.withColumn("bin", F.least(F.lit(9), F.floor(F.col("confidence") * 10)).cast("int"))
     per = scored.groupBy("bin").agg(
@@ -171,6 +179,7 @@ def sampled_accuracy_estimate(spark: SparkSession, tables_dir: str, run_id: int
 
 
 def checkpoint_learning_curve(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Accuracy and loss of every usable checkpoint of a run on all examples, in one pass over them."""
     run_id = run_id if run_id is not None else default_run(spark, tables_dir, most_checkpoints=True)[0]
     models = load_checkpoints(spark, tables_dir, run_id, usable_epochs(spark, tables_dir, run_id))
     totals = model.multi_model_totals(examples_frame(spark, tables_dir), models)
@@ -185,6 +194,7 @@ def checkpoint_learning_curve(spark: SparkSession, tables_dir: str, run_id: int
 
 
 def ensemble_scoring(spark: SparkSession, tables_dir: str, run_id: int | None = None, last: int = 3) -> DataFrame:
+    """Examples scored with the mean probabilities of a run's last usable checkpoints."""
     run_id = run_id if run_id is not None else default_run(spark, tables_dir, most_checkpoints=True)[0]
     epochs = usable_epochs(spark, tables_dir, run_id)[-last:]
     models = load_checkpoints(spark, tables_dir, run_id, epochs)
@@ -199,6 +209,7 @@ AGREEMENT_SCHEMA = (
 
 
 def run_agreement(spark: SparkSession, tables_dir: str, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
+    """How often two runs' latest usable models agree, and which is right where they differ, per set and overall."""
     if run_a is None or run_b is None:
         runs = default_run(spark, tables_dir, n=2)
         if len(runs) < 2:
@@ -277,27 +288,32 @@ LEADERBOARD_SCHEMA = (
 
 
 def dense_layer(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """A saved model's first fully connected layer applied to every example's features."""
     return model.layer_outputs(examples_frame(spark, tables_dir), default_model(spark, tables_dir, run_id), 1, "z")
 
 
 def relu_layer(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The rectifier applied to the first layer's outputs; a null or NaN fails the job."""
     dense = dense_layer(spark, tables_dir, run_id)
     return dense.select("image_set", "record_no", relu_strict(F.col("z")).alias("a"))
 
 
 def softmax_layer(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Every example's last-layer outputs and their softmax probabilities."""
     net = default_model(spark, tables_dir, run_id)
     logits = model.layer_outputs(examples_frame(spark, tables_dir), net, len(net), "logits")
     return logits.select("image_set", "record_no", "logits", softmax(F.col("logits")).alias("probability"))
 
 
 def mlp_forward(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
+    """Every example scored by the untrained default network (Xavier weights, seed 10)."""
     net = model.initial_model(spark, seed=seed)
     scored = model.score_examples(examples_frame(spark, tables_dir), net)
     return scored.select("image_set", "record_no", "label", "probability", "prediction", "correct")
 
 
 def initial_loss(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
+    """Mean loss and correct count of the untrained default network per image set and overall."""
     net = model.initial_model(spark, seed=seed)
     scored = model.score_examples(examples_frame(spark, tables_dir), net)
     return scored.rollup("image_set").agg(
@@ -306,6 +322,7 @@ def initial_loss(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFr
 
 
 def dead_hidden_units(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Hidden units of a saved model that never activate on any example."""
     counts = model.active_unit_counts(examples_frame(spark, tables_dir), default_model(spark, tables_dir, run_id))
     return counts.select(
         "layer", "out_idx", "n_active", safe_ratio(F.col("n_active"), F.col("_n")).alias("share_active"),
@@ -326,6 +343,7 @@ def mlp_gradient(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, image_set: str = MAIN_SET, seed: int = 10,
     batch_size: int = 128,
 ) -> DataFrame:
+    """Summed cross-entropy gradients of one mini-batch for every parameter of a saved model."""
     net = default_model(spark, tables_dir, run_id)
     batch = _first_batch(spark, tables_dir, image_set, seed, batch_size)
     partial = model.gradient_partials(batch, net)
@@ -365,6 +383,7 @@ def apply_sgd(params: DataFrame, grads: DataFrame, lr: float = 0.05, wd: float =
 
 
 def sgd_update(spark: SparkSession, tables_dir: str, run_id: int | None = None, lr: float = 0.05, wd: float = 1e-4) -> DataFrame:
+    """One gradient-descent step with weight decay applied to a saved model."""
     run_id = run_id if run_id is not None else default_run(spark, tables_dir)[0]
     epoch = usable_epochs(spark, tables_dir, run_id)[-1][0]
     params, _ = _ckpt_tables(spark, tables_dir)

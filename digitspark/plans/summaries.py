@@ -33,6 +33,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer totals of m1..m9 per (entity_id, tag) over valid summary lines, each line once."""
     return ops.keyed_summary(_parsed(spark, tables_dir))
 
 
@@ -44,26 +45,32 @@ def csv_write(spark: SparkSession, tables_dir: str, folder: str | None = None) -
 
 
 def summary_top_entities(spark: SparkSession, tables_dir: str, measure: str = "m6") -> DataFrame:
+    """The ten (entity_id, tag) rows with the largest total of one measure."""
     return ops.top_entities(keyed_summary(spark, tables_dir), measure)
 
 
 def summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure totals per first character of the tag, with a grand total."""
     return ops.rollup_by_tag_char(keyed_summary(spark, tables_dir))
 
 
 def summary_measure_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every (entity_id, tag) row by the sum of its nine measures."""
     return ops.measure_ranks(keyed_summary(spark, tables_dir))
 
 
 def tag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities seen with more than one tag, with the tags and the latest one."""
     return ops.tag_changes(_parsed(spark, tables_dir))
 
 
 def approx_distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per part file and overall: exact line counts and HLL estimates of distinct entities."""
     return ops.approx_distinct_entities(_parsed(spark, tables_dir))
 
 
 def summary_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per part file: rows, lines, deliveries, valid and rejected lines, byte-order mark and carriage returns."""
     runtime.ship_package(spark)
     return ops.file_report(_lines(spark, tables_dir))
 

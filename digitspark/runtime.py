@@ -111,6 +111,7 @@ def write_marker(folder: str, name: str) -> None:
 
 
 def exists(path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fsys, p = filesystem(path)
     return fsys.get_file_info(p).type != pafs.FileType.NotFound
 

@@ -149,16 +149,19 @@ class IdxDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``idx`` data source with the session (and ship this package to executors)."""
     runtime.ship_package(spark)
     spark.dataSource.register(IdxDataSource)
 
 
 def read_images(spark: SparkSession, path: str, records_per_partition: int = 65536) -> DataFrame:
+    """IDX image files under ``path`` as (image_set, id, height, width, pixels)."""
     register(spark)
     return spark.read.format("idx").option("kind", "images").option("recordsPerPartition", records_per_partition).load(path)
 
 
 def read_labels(spark: SparkSession, path: str, records_per_partition: int = 1 << 20) -> DataFrame:
+    """IDX label files under ``path`` as (image_set, id, label)."""
     register(spark)
     return spark.read.format("idx").option("kind", "labels").option("recordsPerPartition", records_per_partition).load(path)
 

@@ -24,6 +24,7 @@ def committed_epochs(stream: DataFrame) -> DataFrame:
 
 
 def run_checkpoint_watch(spark: SparkSession, source: str, work_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Process the file-record stream available now; return the latest committed epoch per run."""
     reader = spark.readStream.schema(FILES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

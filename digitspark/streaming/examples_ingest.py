@@ -84,6 +84,7 @@ def _update_record(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
 
 
 def tagged_union(images: DataFrame, labels: DataFrame) -> DataFrame:
+    """Image and label rows in one stream layout, tagged by kind, with ingest times as microseconds."""
     img = images.select(
         F.lit("image").alias("kind"),
         "image_set",

@@ -21,6 +21,7 @@ PROGRESS_SCHEMA = (
 
 
 def progress_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The progress log read as a file stream."""
     reader = spark.readStream.schema(PROGRESS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -83,6 +84,7 @@ def run_totals_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_run_monitor(spark: SparkSession, source: str, work_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Process the progress stream available now; return per-run totals."""
     sink = UpsertLog(f"{work_dir}/totals", ["run_id"])
     agg = run_totals_stream(progress_stream(spark, source, files_per_trigger))
     run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
@@ -110,6 +112,7 @@ def block_stream(stream: DataFrame, disp_batches: DataFrame, default_every: int
 
 
 def run_speedometer(spark: SparkSession, source: str, disp_batches: DataFrame, work_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Process the progress stream available now; return the block report."""
     sink = UpsertLog(f"{work_dir}/blocks", ["run_id", "epoch", "worker", "block"])
     agg = block_stream(progress_stream(spark, source, files_per_trigger), disp_batches)
     run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
