@@ -30,7 +30,7 @@ def run_checkpoint_watch(spark: SparkSession, source: str, work_dir: str, files_
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     agg = committed_epochs(read_parquet_stream(reader, source))
     sink = UpsertLog(f"{work_dir}/latest", ["run_id"])
-    run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
+    run_available(spark, sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
     t = sink.read(spark, "run_id BIGINT, _best STRUCT<epoch: INT, written_at: TIMESTAMP, path: STRING>, _epochs ARRAY<INT>")
     return t.select(
         "run_id",

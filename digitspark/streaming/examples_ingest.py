@@ -126,16 +126,18 @@ def run_examples_ingest(
         _update_record, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
     )
     sink = UpsertLog(f"{work_dir}/examples", ["image_set", "record_no"], deleted_col="deleted")
-    run_available(sink.attach(merged.writeStream.outputMode("update")), f"{work_dir}/state")
+    run_available(spark, sink.attach(merged.writeStream.outputMode("update")), f"{work_dir}/state")
 
     _, reason = image_checks(F.col("pixels"), F.col("height"), F.col("width"))
     rejected_images = images.withColumn("reason", reason).where(F.col("reason").isNotNull())
     run_available(
+        spark,
         rejected_images.writeStream.format("parquet").option("path", f"{work_dir}/quarantine_images").outputMode("append"),
         f"{work_dir}/state_quarantine_images",
     )
     rejected_labels = labels.where(~F.col("label").between(0, 9)).withColumn("reason", F.lit("out_of_range"))
     run_available(
+        spark,
         rejected_labels.writeStream.format("parquet").option("path", f"{work_dir}/quarantine_labels").outputMode("append"),
         f"{work_dir}/state_quarantine_labels",
     )

@@ -52,12 +52,13 @@ def run_progress_windows(spark: SparkSession, source: str, work_dir: str, waterm
     """
     final = minute_windows(progress_stream(spark, source, files_per_trigger), watermark)
     run_available(
+        spark,
         final.writeStream.format("parquet").option("path", f"{work_dir}/final").outputMode("append"),
         f"{work_dir}/state_final",
     )
     sink = UpsertLog(f"{work_dir}/windows", ["run_id", "window_start"])
     agg = minute_windows(progress_stream(spark, source, files_per_trigger), watermark)
-    run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
+    run_available(spark, sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
     return sink.read(spark, WINDOW_SCHEMA)
 
 
@@ -66,7 +67,7 @@ def run_progress_dedupe(spark: SparkSession, source: str, work_dir: str, waterma
     stream = progress_stream(spark, source, files_per_trigger)
     deduped = stream.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["log_id"])
     out = f"{work_dir}/table"
-    run_available(deduped.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work_dir}/state")
+    run_available(spark, deduped.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work_dir}/state")
     return spark.read.schema(PROGRESS_SCHEMA).parquet(out).select(*LOG_COLUMNS)
 
 
@@ -87,7 +88,7 @@ def run_run_monitor(spark: SparkSession, source: str, work_dir: str, files_per_t
     """Process the progress stream available now; return per-run totals."""
     sink = UpsertLog(f"{work_dir}/totals", ["run_id"])
     agg = run_totals_stream(progress_stream(spark, source, files_per_trigger))
-    run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
+    run_available(spark, sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
     t = sink.read(spark)
     return t.select(
         "run_id", "batches", "samples", safe_ratio(F.col("_correct"), F.col("_scored")).alias("accuracy"), "last_epoch", "last_event"
@@ -115,7 +116,7 @@ def run_speedometer(spark: SparkSession, source: str, disp_batches: DataFrame, w
     """Process the progress stream available now; return the block report."""
     sink = UpsertLog(f"{work_dir}/blocks", ["run_id", "epoch", "worker", "block"])
     agg = block_stream(progress_stream(spark, source, files_per_trigger), disp_batches)
-    run_available(sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
+    run_available(spark, sink.attach(agg.writeStream.outputMode("update")), f"{work_dir}/state")
     t = sink.read(spark)
     return t.select(
         "run_id", "epoch", "worker", "block", "n_batches", "samples", "seconds",

@@ -59,9 +59,25 @@ def read_parquet_stream(reader: DataStreamReader, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
-    """Process everything available now, then stop; state lives in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+# Disk-backed state: the watermark-free de-duplications keep every key seen.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+    """Process everything available now, then stop; state lives in ``checkpoint``.
+
+    A new query starts on the RocksDB state store unless the session names a
+    provider of its own; the choice is then kept in the query's checkpoint.
+    """
+    previous = spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE)
+    if previous == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, previous)
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
