@@ -29,8 +29,9 @@ def shingles(flat: np.ndarray) -> np.ndarray:
     """Hash of the ``SHINGLE`` bytes from each position, A to Z lower-cased and white space as blanks."""
     table = lower_ascii().copy()
     table[9:14] = 32
-    flat = np.concatenate([table[flat], np.zeros(SHINGLE - 1, np.uint8)])
-    return mix(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(flat, SHINGLE)).view(np.uint64)[:, 0])
+    padded = np.concatenate([table[flat], np.zeros(SHINGLE, np.uint8)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, SHINGLE)[: len(flat)]
+    return mix(np.ascontiguousarray(windows).view(np.uint64).reshape(-1))
 
 
 def line_shingles(line: bytes) -> np.ndarray:

@@ -96,7 +96,6 @@ def features() -> list[Column]:
         F.least(F.length(_digits(found)), F.lit(20)),
         F.least(F.size(groups), F.lit(8)),
         flag(found.startswith("+")), flag(found.contains("(")), flag(found.contains(".")), flag(found.contains("-")), flag(found.contains("@")),
-        flag(passes(F.col("kind"), found)),
         flag(F.coalesce("left", F.lit("")).rlike(r"[\p{L}\p{N}]")), flag(F.coalesce("right", F.lit("")).rlike(r"[\p{L}\p{N}]")),
     ]
 
@@ -105,12 +104,12 @@ def select_spans(texts: DataFrame, max_cells: int = 5_000, precision: float = 0.
     """(id, hash, kind, start, end, strict) of all spans: the strict ones and those the trees add.
 
     The trees learn from at most ``max_cells`` feature combinations, the most frequent first. A candidate is
-    positive if a strict span equals it, negative if it cuts into one or stands where no strict
+    proposed only if it passes its kind's check. It is positive if a strict span equals it, negative if it cuts into one or stands where no strict
     pattern matched, and open if the strict pattern of its kind matched around it but failed its check.
     """
     every = saved(find_all(texts).withColumn("passed", passes(F.col("kind"), F.col("found"))), "matches")
     settled = every.where("strict").select("id", "hash", F.col("kind").alias("k"), F.col("start").alias("s"), F.col("end").alias("e"), "passed")
-    loose = every.where("not strict").drop("strict", "passed", "pos", "gap")
+    loose = every.where("not strict and passed").drop("strict", "passed", "pos", "gap")
     meets = (F.col("s") < F.col("end")) & (F.col("e") > F.col("start"))
     same = (F.col("k") == F.col("kind")) & (F.col("s") == F.col("start")) & (F.col("e") == F.col("end"))
     key = ["id", "hash", "kind", "start", "end", "found", "left", "right"]
