@@ -173,7 +173,7 @@ def file_reconciliation(params: DataFrame, files: DataFrame, options: DataFrame)
         F.col("model_prefix"),
         F.when(F.col("rank") > 0, F.concat(F.lit("-"), F.col("rank").cast("string"))).otherwise(F.lit("")),
         F.lit("-"),
-        F.lpad(F.col("epoch").cast("string"), 4, "0"),
+        F.format_string("%04d", F.col("epoch")),
         F.lit(".params"),
     )
     return j.select(

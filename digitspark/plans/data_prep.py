@@ -42,7 +42,8 @@ def examples_build(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     current = records.current_labels(labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         examples = records.build_examples(images, labels, latest=latest, current=current)
-        examples.write.mode("overwrite").partitionBy("image_set").parquet(f"{out}/examples")
+        by_set = examples.repartition("image_set", F.pmod(F.xxhash64("image_id"), F.lit(16)))
+        by_set.write.mode("overwrite").partitionBy("image_set").parquet(f"{out}/examples")
         records.rejected_labels(images, labels, latest=latest, current=current).write.mode("overwrite").parquet(
             f"{out}/quarantine_labels"
         )
@@ -51,7 +52,7 @@ def examples_build(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         current.unpersist()
     rejected_images = records.validate_images(images).where(~F.col("valid"))
     rejected_images.write.mode("overwrite").parquet(f"{out}/quarantine_images")
-    written = spark.read.parquet(f"{out}/examples")
+    written = spark.read.schema(examples.schema).parquet(f"{out}/examples")
     return written.select("image_set", "record_no", "image_id", "pixels", "label")
 
 

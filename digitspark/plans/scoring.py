@@ -23,8 +23,8 @@ def _ckpt_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 def usable_epochs(spark: SparkSession, tables_dir: str, run_id: int) -> list[tuple[int, int]]:
     """(epoch, n_params) of the run's usable checkpoints, ascending (one row per checkpoint)."""
-    u = checkpoints.usable_checkpoints(*_ckpt_tables(spark, tables_dir))
-    rows = u.where((F.col("run_id") == run_id) & F.col("usable")).select("epoch", "n_params").orderBy("epoch").collect()
+    own = [t.where(F.col("run_id") == run_id) for t in _ckpt_tables(spark, tables_dir)]
+    rows = checkpoints.usable_checkpoints(*own).where("usable").select("epoch", "n_params").orderBy("epoch").collect()
     return [(r["epoch"], r["n_params"]) for r in rows]
 
 
@@ -178,11 +178,21 @@ def sampled_accuracy_estimate(spark: SparkSession, tables_dir: str, run_id: int
     return agg.select("sample_n", safe_ratio(F.col("_ok"), F.col("sample_n")).alias("estimate"), low.alias("low"), high.alias("high"))
 
 
-def checkpoint_learning_curve(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Accuracy and loss of every usable checkpoint of a run on all examples, in one pass over them."""
+def checkpoint_learning_curve(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, wave_params: int | None = None
+) -> DataFrame:
+    """Accuracy and loss of every usable checkpoint of a run on all examples.
+
+    Checkpoints are scored in waves of at most ``wave_params`` parameters (by default what may be
+    shipped to tasks at once), each in one pass over the examples; a wave leaves one row per epoch.
+    """
     run_id = run_id if run_id is not None else default_run(spark, tables_dir, most_checkpoints=True)[0]
-    models = load_checkpoints(spark, tables_dir, run_id, usable_epochs(spark, tables_dir, run_id))
-    totals = model.multi_model_totals(examples_frame(spark, tables_dir), models)
+    sizes = dict(usable_epochs(spark, tables_dir, run_id))
+    examples, rows, schema = examples_frame(spark, tables_dir), [], None
+    for wave in model.model_waves(sizes, wave_params) or [[]]:
+        totals = model.multi_model_totals(examples, load_checkpoints(spark, tables_dir, run_id, [(e, sizes[e]) for e in wave]))
+        rows, schema = rows + totals.collect(), totals.schema
+    totals = spark.createDataFrame(rows, schema)
     return totals.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.col("model").alias("epoch"),

@@ -21,7 +21,9 @@ def csv_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = out_dir or runtime.new_work_dir(spark, "csv-parse")
     ops.csv_parse(_lines(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
-    parsed.where(~F.col("valid")).select("line_id", "file_name", "line_no", "reason").write.mode("overwrite").parquet(
+    texts = _lines(spark, tables_dir).select("line_id", "line").dropDuplicates(["line_id"])
+    rejected = parsed.where(~F.col("valid")).select("line_id", "file_name", "line_no", "reason")
+    rejected.join(texts, "line_id").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
     return parsed

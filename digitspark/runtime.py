@@ -38,13 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). If the
-    session has neither, creates a private folder and registers it.
+    session has neither, creates a private folder and registers it on a local master, and
+    fails on any other: executors would each write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="digitspark-")
         if context is not None:
             context.setCheckpointDir(root)

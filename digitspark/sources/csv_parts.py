@@ -17,6 +17,7 @@ def read_csv_strict(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "false")
         .option("mode", "FAILFAST")
+        .option("columnPruning", "false")  # else a query of few columns would pass over bad values in the others
         .option("encoding", "UTF-8")
         .option("lineSep", "\n")
         .csv(folder)
