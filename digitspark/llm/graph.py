@@ -1,14 +1,20 @@
-"""Connected components of an edge table, by alternating large-star and small-star steps."""
+"""Similar members of buckets, and connected components of an edge table by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digitspark.llm.flat_text import chunks
 from digitspark.runtime import new_work_dir
 
+BLOCK = 2048  # members on each side of one comparison
+Comparer = Callable[[int, int], tuple[Callable[[int], np.ndarray], Callable[[int, int], bool]]]
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder under the checkpoint folder and read again: cuts lineage, survives lost executors."""
@@ -38,7 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are combined before each shuffle, so one node with very many edges does not
     meet them all in one task. Steps repeat until the edges no longer change.
     """
-    edges = edges.where("a != b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    edges = saved(edges.where("a != b").select(F.col("a").cast("long"), F.col("b").cast("long")), "edges")
     before = None
     while True:
         edges = saved(_star(_star(edges, True), False), "edges")
@@ -49,26 +55,65 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def bucket_edges(members: DataFrame, check: Callable[[DataFrame], DataFrame], rounds: int = 4) -> DataFrame:
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole groups from batches sorted by ``cell``; a group may span many batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch.column("cell").to_numpy()
+        last = int(np.searchsorted(cells, cells[-1]))
+        if held and (last or held[-1].column("cell")[-1].as_py() != cells[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _connect(sides: np.ndarray, likely: Callable[[int], np.ndarray], similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Edges of a spanning forest of one group's similar pairs, by union-find; only pairs not yet connected are compared.
+
+    ``likely(i)`` marks the rows after ``i`` worth comparing with it. If both values of ``sides`` occur, only rows of different sides are.
+    """
+    labels, edges = np.arange(len(sides)), []
+    mixed = (sides != sides[0]).any()
+    for i in range(len(sides) - 1):
+        worth = likely(i) & (labels[i + 1 :] != labels[i])
+        if mixed:
+            worth &= sides[i + 1 :] != sides[i]
+        for j in np.flatnonzero(worth) + i + 1:
+            if labels[j] != labels[i] and similar(i, j):
+                labels[labels == labels[j]] = labels[i]
+                edges.append((i, j))
+    return edges
+
+
+def bucket_edges(members: DataFrame, payload: DataFrame, comparer: Callable[[pa.ChunkedArray], Comparer]) -> DataFrame:
     """Edges (a, b) that connect all similar members of each bucket, without listing every pair.
 
-    ``members`` has long columns bucket and id; ``check`` takes distinct pairs (a, b) and returns
-    them with a boolean ``similar``. Each round checks every member against its bucket's least one; those
-    unlike it go on among themselves, and what the rounds leave is checked pair by pair.
+    ``members`` has long columns bucket and id, ``payload`` one row per id with what is compared (binary column
+    ``value``). A bucket is cut into blocks of ``BLOCK`` members and each pair of blocks is compared in one
+    task, so a large bucket is shared by many. ``comparer`` takes the values of some rows and returns, for a group's bounds
+    among them, the two functions that ``_connect`` asks.
     """
-    shared = members.groupBy("bucket").agg(F.min("id").alias("_least"), F.max("id").alias("_most")).where("_least != _most").select("bucket")
-    members = saved(members.join(shared, "bucket"), "buckets")
-    edges = None
-    for _ in range(rounds):
-        heads = members.groupBy("bucket").agg(F.min("id").alias("a"))
-        pairs = members.join(heads, "bucket").where("id != a").select("bucket", "a", F.col("id").alias("b"))
-        checked = saved(check(pairs.select("a", "b").distinct()), "checked")
-        found = checked.where("similar").select("a", "b")
-        edges = found if edges is None else edges.unionByName(found)
-        unlike = pairs.join(checked.where("not similar"), ["a", "b"], "left_semi")
-        members = saved(unlike.select("bucket", F.col("b").alias("id")), "buckets")
-        if members.isEmpty():
-            return edges
-    other = members.select("bucket", F.col("id").alias("b"))
-    pairs = members.withColumnRenamed("id", "a").join(other, "bucket").where("a < b").select("a", "b").distinct()
-    return edges.unionByName(check(pairs).where("similar").select("a", "b"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = members.join(sizes, "bucket").select("bucket", "id", block.alias("side"), other).select(
+        F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("cell"), "side", "id")
+
+    def compare(batches):
+        for table in _whole_groups(chunks(batches, "value")):
+            cells, sides, ids = (table.column(c).to_numpy() for c in ("cell", "side", "id"))
+            within = comparer(table.column("value"))
+            bounds = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]]).tolist()
+            edges = [(start + i, start + j) for start, stop in zip(bounds[:-1], bounds[1:], strict=True) if stop - start > 1
+                     for i, j in _connect(sides[start:stop], *within(start, stop))]
+            a, b = np.array(edges, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"a": ids[a], "b": ids[b]})
+
+    grouped = dealt.join(payload, "id").repartition("cell").sortWithinPartitions("cell")
+    return grouped.select("cell", "side", "id", "value").mapInArrow(compare, "a long, b long")

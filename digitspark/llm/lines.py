@@ -1,13 +1,14 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared as sets of character shingles. MinHash signatures are cut into
-bands; lines that share a band are compared exactly with the band's first line, and
-those unlike it again among themselves. Connected lines form a component, of
-which the first occurrence stays.
+bands, and lines that share a band are compared exactly unless they are already
+connected. Connected lines form a component, of which the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ SHINGLE = 8  # bytes of a shingle
 BANDS, ROWS = 10, 4  # finds a pair of similarity 0.8 with probability 0.995
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
+LIKELY = 0.6  # estimated similarity from which longer lines are compared exactly: three standard errors below
 
 
 def shingles(flat: np.ndarray) -> np.ndarray:
@@ -34,11 +36,6 @@ def shingles(flat: np.ndarray) -> np.ndarray:
     return mix(np.ascontiguousarray(windows).view(np.uint64).reshape(-1))
 
 
-def line_shingles(line: bytes) -> np.ndarray:
-    """The distinct shingles of one line; a line shorter than a shingle has one."""
-    return np.unique(shingles(np.frombuffer(line, np.uint8))[: max(1, len(line) - SHINGLE + 1)])
-
-
 def sketch_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place, line, bands) for each line of at least ``MIN_WORDS`` words; line is a 64-bit hash of its bytes."""
 
@@ -82,26 +79,35 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("bytes").alias("bytes"))
 
 
+def _line_comparer(lines: pa.ChunkedArray):
+    """Compares lines exactly if their sizes and signatures leave a similarity of ``MIN_SIMILARITY`` possible."""
+    flat, offsets = flat_bytes(pa.array(lines.to_pylist(), pa.binary()).cast(pa.string()))
+    lengths = np.maximum(1, np.diff(offsets) - SHINGLE + 1)
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    hashes = shingles(flat)[np.repeat(offsets[:-1] - edges[:-1], lengths) + np.arange(edges[-1])]
+    table = signatures(hashes, edges, BANDS * ROWS)
+    distinct = cache(lambda k: np.unique(hashes[edges[k] : edges[k + 1]]))
+
+    def within(start: int, stop: int):
+        rows, short = table[start:stop], lengths[start:stop] < 2 * BANDS * ROWS
+        return (lambda i: ((rows[i + 1 :] == rows[i]).mean(1) >= LIKELY) | short[i + 1 :],
+                lambda i, j: _alike(distinct(start + i), distinct(start + j)))
+
+    return within
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    return min(len(a), len(b)) >= MIN_SIMILARITY * max(len(a), len(b)) and jaccard(a, b) >= MIN_SIMILARITY
+
+
 def similar_lines(docs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the hashes of all lines with ``MIN_SIMILARITY`` of their shingles in common."""
     lines = sketched.groupBy("line").agg(F.first("bands").alias("bands"))
     members = lines.select(F.explode("bands").alias("bucket"), F.col("line").alias("id"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("_least"), F.max("id").alias("_most")).where("_least != _most").select("bucket")
     members = saved(members.join(shared, "bucket"), "bands")
-    texts = saved(_line_texts(docs, members.select(F.col("id").alias("line")).distinct()), "lines")
-
-    def compare(batches):
-        for batch in batches:
-            left, right = batch.column("_left").to_pylist(), batch.column("_right").to_pylist()
-            similar = [jaccard(line_shingles(x), line_shingles(y)) >= MIN_SIMILARITY for x, y in zip(left, right, strict=True)]
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similar": similar})
-
-    def check(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("_left")), "a")
-                .join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("_right")), "b")
-                .mapInArrow(compare, "a long, b long, similar boolean"))
-
-    return bucket_edges(members, check)
+    texts = _line_texts(docs, members.select(F.col("id").alias("line")).distinct())
+    return bucket_edges(members, texts.select(F.col("line").alias("id"), F.col("bytes").alias("value")), _line_comparer)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -131,17 +131,13 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
         if members.isEmpty():
             break
 
-    def compare(batches):
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, SIZE) for c in ("_left", "_right"))
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similar": (left == right).mean(1) >= LIKELY})
+    return bucket_edges(saved(leaves.distinct(), "leaves"), sets.withColumnRenamed("signature", "value"), _signature_comparer)
 
-    def check(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("_left")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("signature").alias("_right")), "b")
-                .mapInArrow(compare, "a long, b long, similar boolean"))
 
-    return bucket_edges(leaves, check)
+def _signature_comparer(values: pa.ChunkedArray):
+    """Compares sets by how many elements of their signatures agree."""
+    table = np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, SIZE)
+    return lambda start, stop: (lambda i: (table[start + i + 1 : stop] == table[start + i]).mean(1) >= LIKELY, lambda i, j: True)
 
 
 def similar_rows(sets: list[np.ndarray]) -> np.ndarray:
