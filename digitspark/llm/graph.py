@@ -91,18 +91,26 @@ def _connect(sides: np.ndarray, likely: Callable[[int], np.ndarray], similar: Ca
     return edges
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, id, n): distinct members (bucket, id) of the buckets that hold two or more, written once.
+
+    Of buckets with the same members only one is kept; n is its size.
+    """
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("_set")).where("n > 1")
+    return saved(members.join(sizes.groupBy("_set", "n").agg(F.min("bucket").alias("bucket")).drop("_set"), "bucket"), "buckets")
+
+
 def bucket_edges(members: DataFrame, payload: DataFrame, comparer: Callable[[pa.ChunkedArray], Comparer]) -> DataFrame:
     """Edges (a, b) that connect all similar members of each bucket, without listing every pair.
 
-    ``members`` has long columns bucket and id, ``payload`` one row per id with what is compared (binary column
+    ``members`` comes from ``shared_buckets``; ``payload`` has one row per id with what is compared (binary column
     ``value``). A bucket is cut into blocks of ``BLOCK`` members and each pair of blocks is compared in one
     task, so a large bucket is shared by many. ``comparer`` takes the values of some rows and returns, for a group's bounds
     among them, the two functions that ``_connect`` asks.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = members.join(sizes, "bucket").select("bucket", "id", block.alias("side"), other).select(
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    dealt = members.select("bucket", "id", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("side"), other).select(
         F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("cell"), "side", "id")
 
     def compare(batches):

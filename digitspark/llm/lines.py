@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, mix, span_hashes, word_bounds
-from digitspark.llm.graph import bucket_edges, components, saved
+from digitspark.llm.graph import bucket_edges, components, saved, shared_buckets
 from digitspark.llm.sketches import jaccard, signatures
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
@@ -104,8 +104,7 @@ def similar_lines(docs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the hashes of all lines with ``MIN_SIMILARITY`` of their shingles in common."""
     lines = sketched.groupBy("line").agg(F.first("bands").alias("bands"))
     members = lines.select(F.explode("bands").alias("bucket"), F.col("line").alias("id"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("_least"), F.max("id").alias("_most")).where("_least != _most").select("bucket")
-    members = saved(members.join(shared, "bucket"), "bands")
+    members = shared_buckets(members)
     texts = _line_texts(docs, members.select(F.col("id").alias("line")).distinct())
     return bucket_edges(members, texts.select(F.col("line").alias("id"), F.col("bytes").alias("value")), _line_comparer)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, mix, span_hashes, window_hashes, word_bounds
-from digitspark.llm.graph import bucket_edges, components, saved
+from digitspark.llm.graph import bucket_edges, components, saved, shared_buckets
 from digitspark.llm.sketches import signatures
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
@@ -131,7 +131,7 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
         if members.isEmpty():
             break
 
-    return bucket_edges(saved(leaves.distinct(), "leaves"), sets.withColumnRenamed("signature", "value"), _signature_comparer)
+    return bucket_edges(shared_buckets(leaves.distinct()), sets.withColumnRenamed("signature", "value"), _signature_comparer)
 
 
 def _signature_comparer(values: pa.ChunkedArray):
