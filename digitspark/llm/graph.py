@@ -13,7 +13,9 @@ from digitspark.llm.flat_text import chunks
 from digitspark.runtime import new_work_dir
 
 BLOCK = 2048  # members on each side of one comparison
-Comparer = Callable[[int, int], tuple[Callable[[int], np.ndarray], Callable[[int, int], bool]]]
+Likely = Callable[[int, np.ndarray], np.ndarray]
+Similar = Callable[[int, int], bool]
+Comparer = Callable[[int, int], tuple[Likely, Similar]]
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -73,18 +75,21 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _connect(sides: np.ndarray, likely: Callable[[int], np.ndarray], similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+def _connect(sides: np.ndarray, likely: Likely, similar: Similar) -> list[tuple[int, int]]:
     """Edges of a spanning forest of one group's similar pairs, by union-find; only pairs not yet connected are compared.
 
-    ``likely(i)`` marks the rows after ``i`` worth comparing with it. If both values of ``sides`` occur, only rows of different sides are.
+    ``likely(i, rows)`` marks the rows worth comparing with row i. If both values of ``sides`` occur, only rows of different sides are.
     """
     labels, edges = np.arange(len(sides)), []
     mixed = (sides != sides[0]).any()
     for i in range(len(sides) - 1):
-        worth = likely(i) & (labels[i + 1 :] != labels[i])
+        if len(edges) == len(sides) - 1:
+            break
+        apart = labels[i + 1 :] != labels[i]
         if mixed:
-            worth &= sides[i + 1 :] != sides[i]
-        for j in np.flatnonzero(worth) + i + 1:
+            apart &= sides[i + 1 :] != sides[i]
+        rows = np.flatnonzero(apart) + i + 1
+        for j in rows[likely(i, rows)]:
             if labels[j] != labels[i] and similar(i, j):
                 labels[labels == labels[j]] = labels[i]
                 edges.append((i, j))

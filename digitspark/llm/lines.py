@@ -89,8 +89,8 @@ def _line_comparer(lines: pa.ChunkedArray):
     distinct = cache(lambda k: np.unique(hashes[edges[k] : edges[k + 1]]))
 
     def within(start: int, stop: int):
-        rows, short = table[start:stop], lengths[start:stop] < 2 * BANDS * ROWS
-        return (lambda i: ((rows[i + 1 :] == rows[i]).mean(1) >= LIKELY) | short[i + 1 :],
+        own, short = table[start:stop], lengths[start:stop] < 2 * BANDS * ROWS
+        return (lambda i, rows: ((own[rows] == own[i]).mean(1) >= LIKELY) | short[rows],
                 lambda i, j: _alike(distinct(start + i), distinct(start + j)))
 
     return within

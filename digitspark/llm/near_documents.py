@@ -3,7 +3,8 @@
 Signatures stand for the sets of 5-grams. A run starts with all documents in one bucket and
 splits every large bucket on sampled signature elements that its members share; similar
 sets stay together with a known probability, and runs repeat until the target recall. Small
-buckets are compared directly. Groups found this way are then compared exactly, block by block.
+buckets are compared directly, and so are those whose members are mostly alike, which splitting
+would only copy. Groups found this way are then compared exactly, block by block.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MIN_SIMILARITY = 0.8
 LIKELY = 0.62  # estimated similarity from which a pair is compared exactly: three standard errors below
 TARGET_RECALL = 0.99
 SMALL = 32  # members of a bucket that is split no further
+DENSE = 0.6  # part of its parent from which a bucket is split no further: members that share so much are mostly alike
 DEPTH = 6
 BLOCK = 256  # sets on each side of one exact comparison
 
@@ -92,7 +94,7 @@ def _tables(batches, rows: int = 4096):
 
 
 def _first_buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, id) after every run has split all sets (id, signature) once."""
+    """(bucket, id, parent) after every run has split all sets (id, signature) once; parent is the size of the bucket that was split."""
 
     def split(batches):
         for part, table in _tables(batches):
@@ -101,33 +103,34 @@ def _first_buckets(sets: DataFrame) -> DataFrame:
                 for element in np.flatnonzero(sampled < _CHANCE):
                     yield pa.record_batch({"bucket": _child(sampled[element], table[:, element]), "id": part.column("id")})
 
-    return sets.select("id", "signature").mapInArrow(split, "bucket long, id long")
+    return sets.select("id", "signature").mapInArrow(split, "bucket long, id long").withColumn("parent", F.lit(sets.count()))
 
 
 def _children(members: DataFrame) -> DataFrame:
-    """Split buckets: each member (bucket, id, signature) moves to the buckets of the sampled elements it holds."""
+    """Split buckets: each member (bucket, id, n, signature) moves to the buckets of the sampled elements it holds."""
 
     def split(batches):
         for part, table in _tables(batches):
             sampled = mix(np.array(part.column("bucket"), np.int64).view(np.uint64)[:, None] ^ _ELEMENTS[None, :])
             row, element = np.nonzero(sampled < _CHANCE)
-            yield pa.record_batch({"bucket": _child(sampled[row, element], table[row, element]), "id": part.column("id").take(pa.array(row))})
+            rest = part.select(["id", "n"]).take(pa.array(row))
+            yield pa.record_batch({"bucket": _child(sampled[row, element], table[row, element]), "id": rest.column("id"), "parent": rest.column("n")})
 
-    return members.select("bucket", "id", "signature").mapInArrow(split, "bucket long, id long")
+    return members.select("bucket", "id", "n", "signature").mapInArrow(split, "bucket long, id long, parent long")
 
 
 def candidate_edges(sets: DataFrame) -> DataFrame:
     """Edges (a, b) connecting sets (id, signature) that are likely similar."""
     members, leaves = saved(_first_buckets(sets), "paths"), None
     for depth in range(DEPTH):
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         sized = members.join(sizes, "bucket")
-        last = depth == DEPTH - 1
-        small = sized.where(F.lit(last) | (F.col("_n") <= SMALL)).select("bucket", "id")
-        leaves = small if leaves is None else leaves.unionByName(small)
-        if last:
+        done = F.lit(depth == DEPTH - 1) | (F.col("n") <= SMALL) | (F.col("n") >= DENSE * F.col("parent"))
+        whole = sized.where(done).select("bucket", "id")
+        leaves = whole if leaves is None else leaves.unionByName(whole)
+        if depth == DEPTH - 1:
             break
-        members = saved(_children(sized.where(F.col("_n") > SMALL).join(sets, "id")), "paths")
+        members = saved(_children(sized.where(~done).join(sets, "id")), "paths")
         if members.isEmpty():
             break
 
@@ -137,7 +140,7 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
 def _signature_comparer(values: pa.ChunkedArray):
     """Compares sets by how many elements of their signatures agree."""
     table = np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, SIZE)
-    return lambda start, stop: (lambda i: (table[start + i + 1 : stop] == table[start + i]).mean(1) >= LIKELY, lambda i, j: True)
+    return lambda start, stop: (lambda i, rows: (table[start + rows] == table[start + i]).mean(1) >= LIKELY, lambda i, j: True)
 
 
 def similar_rows(sets: list[np.ndarray]) -> np.ndarray:
@@ -159,11 +162,21 @@ def similar_rows(sets: list[np.ndarray]) -> np.ndarray:
     return common >= MIN_SIMILARITY * (sizes[:, None] + sizes[None, :] - common)
 
 
+def least_connected(similar: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix, the least id among all rows connected to it."""
+    least = ids
+    while True:
+        now = np.minimum(least, np.where(similar, least[None, :], ids.max()).min(1))
+        if (now == least).all():
+            return now
+        least = now
+
+
 def _exact_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """(id, partner, links) from comparing all sets within each group; groups has id, component and copies.
 
     A group is cut into blocks of ``BLOCK`` sets and each pair of blocks is one task's work, so that
-    no task holds a large group. links counts documents, partner connects the similar ones.
+    no task holds a large group. links counts documents; partner, the least id connected to id in a task, ties similar ones.
     """
 
     def grams(batches):
@@ -185,15 +198,8 @@ def _exact_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
         similar = similar_rows([np.frombuffer(s, np.uint64) for s in table.column("set").to_pylist()])
         if table.column("x")[0] != table.column("y")[0]:
             similar &= blocks[:, None] != blocks[None, :]
-        np.fill_diagonal(similar, True)
-        partner = np.where(similar, ids[None, :], ids[:, None]).min(1)
         np.fill_diagonal(similar, False)
-        # The least partner alone may leave a chain open, so every similar pair that is not yet tied is kept.
-        loose_a, loose_b = np.nonzero(np.triu(similar) & (partner[:, None] != partner[None, :]))
-        links = similar @ copies
-        return pa.table({
-            "id": np.concatenate([ids, ids[loose_a]]), "partner": np.concatenate([partner, ids[loose_b]]),
-            "links": np.concatenate([links, np.zeros(len(loose_a), np.int64)]).astype(np.int64)})
+        return pa.table({"id": ids, "partner": least_connected(similar, ids), "links": (similar @ copies).astype(np.int64)})
 
     return dealt.groupBy("component", "x", "y").applyInArrow(compare, "id long, partner long, links long")
 
