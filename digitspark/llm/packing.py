@@ -71,6 +71,20 @@ def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return best[capacity], pattern
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """Inverse by Gauss-Jordan elimination, without the threads of a linear algebra library, which can hang beside a Spark session."""
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for k in range(size):
+        pivot = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, pivot]] = both[[pivot, k]]
+        both[k] /= both[k, k]
+        factors = both[:, k].copy()
+        factors[k] = 0
+        both -= np.outer(factors, both[k])
+    return both[:, size:]
+
+
 def cutting_patterns(counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Patterns and how often to use each, covering ``counts[s - 1]`` pieces of every size s exactly.
 
@@ -98,7 +112,7 @@ def cutting_patterns(counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
         used[leaving] = limits[leaving]
         columns[leaving] = pattern
         if step % 100 == 99:
-            inverse = np.linalg.inv(columns[:, sizes - 1].T)
+            inverse = inverted(columns[:, sizes - 1].T)
         else:
             row = inverse[leaving] / change[leaving]
             inverse -= np.outer(change, row)

@@ -4,6 +4,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 
 from digitspark.llm import decontaminate, language_id, licenses, lines, near_documents, ngram_model, packing, pages, personal_data, quality
@@ -150,3 +151,20 @@ def test_licenses(spark):
     assert (got[0]["n_base"], got[0]["first_word"], got[0]["last_word"], got[0]["base_labels"]) == (2, 3, 5, "cc-by,mit")
     assert got[1]["labels"] == "mit" and got[1]["base_labels"] == "" and 0 < got[1]["score"] <= 1
     assert got[2]["labels"] == "" and got[3]["n_words"] == 0 and len(got) == 8
+
+
+def test_patterns_cover_every_piece(spark):
+    # Beside a session and with so many sizes that the program takes hundreds of steps.
+    counts = np.array([(k * 37) % 101 for k in range(256)])
+    patterns = packing.cutting_patterns(counts)
+    assert (sum(times * pattern for times, pattern in patterns) == counts).all()
+    assert all(pattern @ np.arange(1, 257) <= 256 for _, pattern in patterns)
+    matrix = np.array([[0.0, 2, 1], [1, 0, 0], [3, 1, 1]])
+    assert np.allclose(packing.inverted(matrix) @ matrix, np.eye(3))
+
+
+def test_members_take_the_least_connected_id():
+    chain = np.zeros((5, 5), bool)
+    for a, b in ((0, 1), (1, 2), (3, 4)):
+        chain[a, b] = chain[b, a] = True
+    assert near_documents.least_connected(chain, np.array([9, 4, 7, 8, 6])).tolist() == [4, 4, 4, 6, 6]
