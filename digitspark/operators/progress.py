@@ -16,6 +16,9 @@ from digitspark.functions.columns import safe_ratio, seconds_between, utc_day
 LOG_COLUMNS = ["log_id", "run_id", "worker", "epoch", "step", "n", "n_correct", "elapsed_s", "event_time", "logged_at"]
 
 
+JOIN_PARTS = 64  # parts in which a run's records meet the run's options
+
+
 def dedupe_log(log: DataFrame) -> DataFrame:
     """One row per ``log_id`` with all columns unchanged."""
     return log.dropDuplicates(["log_id"]).select(*LOG_COLUMNS)
@@ -33,15 +36,26 @@ def _speed() -> tuple[Column, Column]:
     return seconds, safe_ratio(timed, seconds)
 
 
+def with_block(rows: DataFrame, disp_batches: DataFrame, default_every: int) -> DataFrame:
+    """Add ``block``: which run of ``disp_batches`` steps a record belongs to, by its run's option or ``default_every``.
+
+    The option row of each run is repeated ``JOIN_PARTS`` times and each record meets one of
+    them, so a run that holds much of the log is spread over that many parts.
+    """
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(JOIN_PARTS - 1).cast("long"))).alias("_part")
+    every = disp_batches.select("run_id", F.col("disp_batches").alias("_every"), parts)
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("log_id"), F.lit(JOIN_PARTS)))
+    block = F.floor(F.col("step") / F.coalesce(F.col("_every"), F.lit(default_every))).cast("bigint")
+    return rows.join(every, ["run_id", "_part"], "left").withColumn("block", block).drop("_part", "_every")
+
+
 def block_report(log: DataFrame, disp_batches: DataFrame | None, default_every: int = 20) -> DataFrame:
     """Speed and accuracy per (run, epoch, worker, block of ``disp_batches`` steps)."""
     rows = dedupe_log(log)
     if disp_batches is not None:
-        rows = rows.join(disp_batches.select("run_id", F.col("disp_batches").alias("_every")), "run_id", "left")
-        every = F.coalesce(F.col("_every"), F.lit(default_every))
+        rows = with_block(rows, disp_batches, default_every)
     else:
-        every = F.lit(default_every)
-    rows = rows.withColumn("block", F.floor(F.col("step") / every).cast("bigint"))
+        rows = rows.withColumn("block", F.floor(F.col("step") / default_every).cast("bigint"))
     seconds, speed = _speed()
     return rows.groupBy("run_id", "epoch", "worker", "block").agg(
         F.count(F.lit(1)).alias("n_batches"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.functions.columns import safe_ratio
-from digitspark.operators.progress import LOG_COLUMNS
+from digitspark.operators.progress import LOG_COLUMNS, with_block
 from digitspark.streaming.sinks import UpsertLog, read_parquet_stream, run_available
 
 PROGRESS_SCHEMA = (
@@ -97,11 +97,7 @@ def run_run_monitor(spark: SparkSession, source: str, work_dir: str, files_per_t
 
 def block_stream(stream: DataFrame, disp_batches: DataFrame, default_every: int = 20) -> DataFrame:
     """Streaming blocks of ``disp_batches`` steps per (run, epoch, worker); every record counts."""
-    deduped = stream.dropDuplicates(["log_id"])
-    every = disp_batches.select("run_id", F.col("disp_batches").alias("_every"))
-    rows = deduped.join(every, "run_id", "left").withColumn(
-        "block", F.floor(F.col("step") / F.coalesce(F.col("_every"), F.lit(default_every))).cast("bigint")
-    )
+    rows = with_block(stream.dropDuplicates(["log_id"]), disp_batches, default_every)
     return rows.groupBy("run_id", "epoch", "worker", "block").agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.sum("n").alias("samples"),
