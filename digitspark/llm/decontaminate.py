@@ -1,32 +1,29 @@
 """Passages of a benchmark in a corpus, by edit distance.
 
-Windows of text are embedded by a random walk (a character is written and the
-walk then stays or moves on, by a shared table of coin flips), which turns a small
-edit distance into a small Hamming distance. Bit-sampling hashes of the
-embedding, repeated until the wanted recall, meet the benchmark's own; each hit is
-verified by the exact edit distance of the whole item-sized window.
-
-Windows start at anchors, words picked by their own hash, so that an item and its
-copy are cut at the same places however the copy is shifted.
+An item with at most k edits is cut into k + 1 pieces, of which every copy keeps at
+least one unedited. The pieces are looked up at every character of the corpus. Around
+each hit, the copy must also share enough of the item's short runs of letters; what
+passes is verified by the exact edit distance. No step loses a copy.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, mix, span_hashes, word_bounds
+from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, word_bounds
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
 
-WALK = 64  # characters of a window that the walk may read
-SAMPLED = 12  # embedding positions per hash
-REPEATS = 6
-ANCHOR_ONE_IN = 4
+PIECE = 8  # characters of a piece that are looked up
+GRAM = 4  # characters of the runs counted around a hit; one edit changes at most as many runs
+GRAM_BITS = 12
+COUNTED = 1 << 22  # characters around hits that are counted at a time
 BLOCK_ITEMS = 20_000  # benchmark items searched for in one pass
 
 
@@ -35,30 +32,6 @@ def plain(text: str) -> str:
     return re.sub(r"[ \t-\r]+", " ", text).strip().translate({c: c + 32 for c in range(65, 91)})
 
 
-def _walk_plan(seed: int = 7) -> tuple[np.ndarray, list[list[int]]]:
-    """Coin flips by step and byte, and the steps that each repetition samples."""
-    rng = np.random.default_rng(seed)
-    steps = WALK
-    return rng.integers(0, 2, (steps, 256), dtype=np.int32), [sorted(rng.choice(steps, SAMPLED, replace=False).tolist()) for _ in range(REPEATS)]
-
-
-def window_keys(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of each repetition (columns) for the window at each start; ``flat`` is padded by ``WALK`` zeros."""
-    coins, samples = _walk_plan()
-    keys = np.zeros((REPEATS, len(starts)), np.uint64) + np.arange(1, REPEATS + 1, dtype=np.uint64)[:, None]
-    by_step: dict[int, list[int]] = {}
-    for k, chosen in enumerate(samples):
-        for step in chosen:
-            by_step.setdefault(step, []).append(k)
-    at = starts.astype(np.int32)
-    for step in range(max(by_step) + 1):
-        letters = flat[at]
-        for k in by_step.get(step, ()):
-            keys[k] = keys[k] * np.uint64(0x100000001B3) + letters
-        at += coins[step][letters]
-    return mix(keys)
-
-
 def _squeeze(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts in plain form, each with one blank before and after."""
     flat = lower_ascii()[flat]
@@ -74,11 +47,57 @@ def _squeeze(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return flat[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def anchors(flat: np.ndarray, offsets: np.ndarray, every: int = ANCHOR_ONE_IN) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the words whose hash is a multiple of ``every``, and the text of each."""
-    starts, ends, bounds = word_bounds(flat, offsets)
-    chosen = np.flatnonzero(span_hashes(flat, starts, ends) % np.uint64(every) == 0)
-    return starts[chosen], np.searchsorted(bounds, chosen, side="right") - 1
+def _letters(text: str) -> np.ndarray:
+    """One byte per character: equal for equal characters, and rarely for others."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (codes ^ codes >> np.uint32(8)).astype(np.uint8)
+
+
+def _windows(letters: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` (up to 8) letters from each position as one number, zeros after the end."""
+    padded = np.concatenate([letters, np.zeros(8, np.uint8)])
+    whole = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(letters)]).view(np.uint64).reshape(-1)
+    return whole << np.uint64(64 - 8 * width)
+
+
+def _grams(letters: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` letters from each position."""
+    return (_windows(letters, GRAM) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - GRAM_BITS)).astype(np.uint16)
+
+
+class Pieces(NamedTuple):
+    """Pieces of one width, sorted by key: the item each is from and where it stands there."""
+
+    width: int
+    keys: np.ndarray
+    item: np.ndarray
+    at: np.ndarray
+
+    def hits(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each piece found in ``letters``: its item, where the item would begin, and the piece's own place."""
+        bits = max(20, len(self.keys).bit_length() + 5)
+        slot = lambda keys: keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
+        taken = np.zeros(1 << bits, bool)
+        taken[slot(self.keys)] = True
+        windows = _windows(letters, self.width)
+        maybe = np.flatnonzero(taken[slot(windows)])
+        low, high = (np.searchsorted(self.keys, windows[maybe], side) for side in ("left", "right"))
+        times = high - low
+        piece = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        place = np.repeat(maybe, times)
+        return self.item[piece], place - self.at[piece], place
+
+
+def cut_items(texts: list[str], edits: list[int]) -> list[Pieces]:
+    """Each text in one piece more than it may have edits."""
+    by_width: dict[int, list[tuple[int, int, int]]] = {}
+    for k, (text, most) in enumerate(zip(texts, edits, strict=True)):
+        size = len(text) // (most + 1)
+        width = min(size, PIECE)
+        windows = _windows(_letters(text), width)
+        by_width.setdefault(width, []).extend((int(windows[at]), k, at) for at in range(0, size * (most + 1), size))
+    return [Pieces(width, *(np.array(x, kind) for x, kind in zip(zip(*sorted(rows), strict=True), (np.uint64, np.int64, np.int64), strict=True)))
+            for width, rows in by_width.items()]
 
 
 def edit_distance_within(item: str, text: str, most: int) -> tuple[int, int] | None:
@@ -104,10 +123,35 @@ def edit_distance_within(item: str, text: str, most: int) -> tuple[int, int] | N
     return best if best[0] <= most else None
 
 
+def _rows_of_hits(item: np.ndarray, begin: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, begin and text of each hit, once for all pieces that agree; ``at`` is where the piece stands in the corpus."""
+    row = np.searchsorted(offsets, at, side="right") - 1
+    order = np.lexsort((item, row, begin))
+    item, begin, row = item[order], begin[order], row[order]
+    new = np.ones(len(item), bool)
+    new[1:] = (item[1:] != item[:-1]) | (begin[1:] != begin[:-1]) | (row[1:] != row[:-1])
+    return item[new], begin[new], row[new]
+
+
+def _enough_grams(grams: np.ndarray, around: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Hits with at least ``least`` of their item's runs between ``low`` and ``high``."""
+    passed = np.zeros(len(item), bool)
+    sizes = high - low
+    step = max(1, COUNTED // int(sizes.max(initial=1)))
+    for start in range(0, len(item), step):
+        part = slice(start, start + step)
+        ends = np.cumsum(sizes[part])
+        places = np.repeat(low[part] - ends + sizes[part], sizes[part]) + np.arange(ends[-1])
+        shared = np.concatenate([[0], np.cumsum(grams.reshape(-1)[np.repeat(item[part] << GRAM_BITS, sizes[part]) + around[places]])])
+        passed[part] = shared[ends] - shared[ends - sizes[part]] >= least[item[part]]
+    return passed
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.1, id_column: str = "doc_id") -> DataFrame:
     """Benchmark items in each row's whole text: (id, item_id, distance), one row per text row and item.
 
-    An item is found within ``max_edits`` of its length. Items are taken in blocks of
+    An item is found within ``max_edits`` of its length, wherever its copy stands; one too short for a
+    single edit is found as whole words. Items are taken in blocks of
     ``BLOCK_ITEMS``, so what is sent to the tasks stays bounded for a benchmark of any size. Null or
     empty texts and items match nothing; equal items are all reported.
     """
@@ -125,58 +169,57 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.1,
 
 def _search(docs: DataFrame, items: list[tuple], max_edits: float, id_column: str, benchmark: DataFrame) -> DataFrame:
     items = [x for x in items if x[1]]
-    flat, offsets = flat_bytes(pa.array([text for _, text in items], pa.string()))
-    padded = np.concatenate([flat, np.zeros(WALK, np.uint8)])
-    # Items are embedded at every word that may be an anchor, short ones at their start only if they have none.
-    starts, item = anchors(flat, offsets)
-    fits = offsets[item + 1] - starts >= WALK // 2
-    alone = np.setdiff1d(np.arange(len(items)), item[fits])
-    keys = window_keys(padded, starts[fits]) if len(items) else np.zeros((REPEATS, 0), np.uint64)
-    order = np.argsort(keys.ravel())
+    edits = [min(int(max_edits * len(text)), len(text) - 1) for _, text in items]
+    # Items too short for an edit are looked for as whole words.
+    long = [k for k, most in enumerate(edits) if most > 0]
+    texts, allowed = [items[k][1] for k in long], np.array([edits[k] for k in long], np.int64)
     spark = docs.sparkSession
-    index = spark.sparkContext.broadcast({
-        "items": items, "alone": alone.tolist(), "keys": keys.ravel()[order],
-        "item": np.tile(item[fits], REPEATS)[order], "at": np.tile((starts - offsets[item])[fits], REPEATS)[order]})
+    index = spark.sparkContext.broadcast((items, np.array(long, np.int64), allowed, cut_items(texts, allowed.tolist())))
 
     def search(batches):
-        known = index.value
-        texts, sorted_keys = known["items"], known["keys"]
-        short = [(k, texts[k][1]) for k in known["alone"]]
-        bitmap = np.zeros(1 << 20, bool)
-        bitmap[sorted_keys & np.uint64(0xFFFFF)] = True
+        items, long, allowed, pieces = index.value
+        short = [(k, items[k][1]) for k in np.setdiff1d(np.arange(len(items)), long).tolist()]
+        sizes = np.array([len(items[k][1]) for k in long], np.int64)
+        least = sizes - GRAM + 1 - GRAM * allowed
+        runs = [_grams(_letters(items[which][1]))[: max(0, size - GRAM + 1)] for which, size in zip(long, sizes, strict=True)]
+        grams = np.zeros((len(long), 1 << GRAM_BITS), bool)
+        for k, own in enumerate(runs):
+            grams[k, own] = True
+        seen = np.zeros(1 << GRAM_BITS, bool)
         for batch in chunks(batches):
             flat, offsets = _squeeze(*flat_bytes(batch.column("text")))
-            padded = np.concatenate([flat, np.zeros(WALK, np.uint8)])
-            starts, row = anchors(flat, offsets)
-            keys = window_keys(padded, starts)
+            whole = flat.tobytes().decode()
+            offsets = np.concatenate([[0], np.cumsum(flat & 0xC0 != 0x80)])[offsets]
+            letters = _letters(whole)
+            around = _grams(letters)
             best: dict[tuple[int, int], int] = {}
-            tried = set()
-            for k in range(REPEATS):
-                maybe = np.flatnonzero(bitmap[keys[k] & np.uint64(0xFFFFF)])
-                low, high = (np.searchsorted(sorted_keys, keys[k][maybe], side) for side in ("left", "right"))
-                for m, a, b in zip(maybe[high > low], low[high > low], high[high > low], strict=True):
-                    for hit in range(a, b):
-                        which, r = int(known["item"][hit]), int(row[m])
-                        begin = int(starts[m]) - int(known["at"][hit])
-                        if (r, which, begin) in tried or best.get((r, which)) == 0:
-                            continue
-                        tried.add((r, which, begin))
-                        text = texts[which][1]
-                        most = int(max_edits * len(text.encode()))
-                        window = flat[max(int(offsets[r]), begin - most) : min(int(offsets[r + 1]), begin + len(text.encode()) + most)]
-                        near = edit_distance_within(text, window.tobytes().decode(errors="replace"), int(max_edits * len(text)))
+            for group in pieces:
+                item, begin, row = _rows_of_hits(*group.hits(letters), offsets)
+                low = np.maximum(offsets[row], begin - allowed[item])
+                high = np.minimum(offsets[row + 1], begin + sizes[item] + allowed[item])
+                passed = _enough_grams(grams, around, item, low, high, least)
+                for k, r, a, b in zip(*(x[passed].tolist() for x in (item, row, low, high)), strict=True):
+                    which = int(long[k])
+                    if best.get((r, which)) == 0:
+                        continue
+                    # Text that repeats a few of the item's runs lacks the others.
+                    seen[around[a:b]] = True
+                    enough = np.count_nonzero(seen[runs[k]]) >= least[k]
+                    seen[around[a:b]] = False
+                    if enough:
+                        near = edit_distance_within(items[which][1], whole[a:b], int(allowed[k]))
                         if near:
                             best[r, which] = min(near[0], best.get((r, which), near[0]))
             if short:
                 for r in range(len(batch)):
-                    whole = f" {flat[offsets[r] : offsets[r + 1]].tobytes().decode(errors='replace')} "
-                    for which, text in short:
-                        if f" {text} " in whole:
+                    text = f" {whole[offsets[r] : offsets[r + 1]]} "
+                    for which, words in short:
+                        if f" {words} " in text:
                             best[r, which] = 0
             pairs = sorted(best)
             yield pa.record_batch({
                 "id": batch.column(0).take(pa.array([r for r, _ in pairs], pa.int64())),
-                "item_id": pa.array([texts[w][0] for _, w in pairs], item_type),
+                "item_id": pa.array([items[w][0] for _, w in pairs], item_type),
                 "distance": pa.array([best[p] for p in pairs], pa.int64())})
 
     kind, item_kind = docs.schema[id_column].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()

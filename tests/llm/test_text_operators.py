@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 
 import numpy as np
@@ -123,6 +124,21 @@ def test_benchmark_passages(spark):
     assert found == {(0, 1), (1, 1)}
 
 
+def test_edited_copies_of_items_of_every_length(spark):
+    # Made-up items, and copies deliberately corrupted by as many edits as are allowed.
+    rng = random.Random(5)
+    texts = [prose(k, 80)[k : k + 10 + 3 * k].strip() for k in range(120)]
+    copies = []
+    for text in texts * 3:
+        letters = list(text)
+        for at in rng.sample([k for k, letter in enumerate(text) if letter != " "], len(text) // 10):
+            letters[at] = rng.choice(["#", "é", "", letters[at] + "#"])
+        copies.append(f"{prose(len(text), 9)} {''.join(letters)} {prose(3, 9)}")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(table(spark, copies), items).collect()}
+    assert {(k, k % len(texts)) for k in range(len(copies))} <= found
+
+
 def test_edit_distance():
     assert decontaminate.edit_distance_within("kitten", "a sitting cat", 3) == (2, 8)
     assert decontaminate.edit_distance_within("kitten", "zzz", 3) is None
