@@ -22,8 +22,9 @@ from digitspark.sources.tables import read_table
 
 SHINGLE = 8  # bytes of a shingle
 BANDS, ROWS = 10, 4  # finds a pair of similarity 0.8 with probability 0.995
-MIN_WORDS = 5
+SKETCHED_BYTES = 1 << 18  # text hashed at a time, which takes many times its size in memory
 MIN_SIMILARITY = 0.8
+MIN_BYTES = SHINGLE + 3  # shorter lines have under four shingles, so that only equal ones reach the similarity
 LIKELY = 0.6  # estimated similarity from which longer lines are compared exactly: three standard errors below
 
 
@@ -37,10 +38,13 @@ def shingles(flat: np.ndarray) -> np.ndarray:
 
 
 def sketch_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, line, bands) for each line of at least ``MIN_WORDS`` words; line is a 64-bit hash of its bytes."""
+    """(doc_id, place, line, bands) for each line with a word; line is a 64-bit hash of its bytes.
+
+    Lines under ``MIN_BYTES`` have no bands: they are only compared exactly, by that hash.
+    """
 
     def sketch(batches):
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=SKETCHED_BYTES):
             flat, offsets = flat_bytes(batch.column("text"))
             starts, ends, bounds = word_bounds(flat, offsets, b"\n")
             words = np.diff(np.searchsorted(word_bounds(flat, offsets)[0], np.concatenate([starts, [len(flat)]])))
@@ -48,11 +52,12 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
             # A line's place counts every newline before it in its text, empty lines included.
             breaks = np.flatnonzero(flat == 10)
             place = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[row])
-            keep = words >= MIN_WORDS
+            keep = words > 0
             starts, ends, row, place = starts[keep], ends[keep], row[keep], place[keep]
-            lengths = np.maximum(1, ends - starts - SHINGLE + 1)
+            long = ends - starts >= MIN_BYTES
+            lengths = (ends - starts)[long] - SHINGLE + 1
             edges = np.concatenate([[0], np.cumsum(lengths)])
-            hashes = shingles(flat)[np.repeat(starts - edges[:-1], lengths) + np.arange(edges[-1])]
+            hashes = shingles(flat)[np.repeat(starts[long] - edges[:-1], lengths) + np.arange(edges[-1])]
             table = signatures(hashes, edges, BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
             keys = np.zeros(table.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(ROWS):
@@ -60,7 +65,7 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column(0).take(pa.array(row)), "place": place.astype(np.int32),
                 "line": span_hashes(flat, starts, ends).view(np.int64),
-                "bands": pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))})
+                "bands": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32), keys.ravel().view(np.int64))})
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, place int, line long, bands array<long>")
 
@@ -102,7 +107,7 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 def similar_lines(docs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the hashes of all lines with ``MIN_SIMILARITY`` of their shingles in common."""
-    lines = sketched.groupBy("line").agg(F.first("bands").alias("bands"))
+    lines = sketched.where(F.size("bands") > 0).groupBy("line").agg(F.first("bands").alias("bands"))
     members = lines.select(F.explode("bands").alias("bucket"), F.col("line").alias("id"))
     members = shared_buckets(members)
     texts = _line_texts(docs, members.select(F.col("id").alias("line")).distinct())
@@ -123,7 +128,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every line that repeats an earlier one taken out, and n_removed.
 
-    Lines of fewer than ``MIN_WORDS`` words always stay, as do rows without an id. Rows that share an
+    Lines without a word always stay, as do rows without an id. Rows that share an
     id count as one document. All columns are kept; n_chars, where there is one, is counted anew.
     """
     ship_package(docs.sparkSession)

@@ -103,6 +103,13 @@ def test_repeated_lines_go_once(spark):
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go_once(spark):
+    passage = "这段很长的文字没有空格而且在每一页的末尾都会重复出现一次所以只应该保留第一次出现的那一行"
+    texts = [f"Read more\n{passage}\n \n", f"one\nRead more\n{passage}。\n \n", "Read more"]
+    got = by_id(lines.remove_repeated_lines(table(spark, texts)))
+    assert [got[k]["text"] for k in range(3)] == [texts[0], "one\n \n", ""]
+
+
 def test_near_documents_match_brute_force(spark):
     texts = [prose(k % 6, 90) + f" end{k}" * (k // 6) for k in range(24)] + [prose(1, 90), "two words", "Two  words", None, ""]
     sets = []
