@@ -25,7 +25,7 @@ from digitspark.sources.tables import read_table
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math object canvas xmp noframes".split())
-CHROME = frozenset("nav header footer aside form menu dialog button select option fieldset head audio video".split())
+CHROME = frozenset("nav header footer aside menu dialog button select option head audio video".split())
 CLOSED_BY = {"p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
              "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
              "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
@@ -46,29 +46,37 @@ SPACE = re.compile(r"\s+")
 # How much more a path counts inside an <article> or <main> element, and less outside, on pages that have one.
 ARTICLE_WEIGHT = 16.0
 
+# How much text counts in forms and in elements named as something else, when the part that holds the article is sought.
+FORM_WEIGHT, NAMED_WEIGHT, OTHER_WEIGHT = 0.5, 0.25, 1 / 16
 
-def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says by its name or attributes that it is not part of the article."""
+
+def _weight(tag: str, attributes: str, in_article: bool) -> float:
+    """How likely an element is part of the article by its name and attributes: 1 if nothing speaks against it, 0 if it never is."""
     if tag in CHROME:
-        return tag != "header" or not in_article
+        return float(tag == "header" and in_article)
+    weight = FORM_WEIGHT if tag in ("form", "fieldset") else 1.0
     if not attributes or tag in ("html", "body"):
-        return False
+        return weight
     names = OTHER_ARTICLES if tag in ("article", "main") else ASIDE_NAMES
     for name, value in NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return 0.0
         if name == "role" and ASIDE_ROLES.fullmatch(value) or name in ("class", "id") and names.search(value.replace("_", "-")):
-            return True
-    return False
+            weight = min(weight, OTHER_WEIGHT if OTHER_ARTICLES.search(value.replace("_", "-")) else NAMED_WEIGHT)
+    return weight
 
 
 class Element(NamedTuple):
-    """An open element with what holds for the text inside it."""
+    """An open element with what holds for the text inside it.
+
+    ``part`` lists where the forms and named elements around it start, ``weight`` is the product of their weights.
+    """
 
     tag: str
     path: str
-    aside: bool
+    part: tuple[int, ...]
+    weight: float
     in_article: bool
     in_link: bool
 
@@ -84,7 +92,7 @@ class Block(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, white space and character references resolved."""
     blocks: list[Block] = []
-    top = Element("", "", False, False, False)
+    top = Element("", "", (), 1.0, False, False)
     stack = [top]
     parts: list[str] = []
     linked = at = 0
@@ -115,7 +123,7 @@ def text_blocks(html: str) -> list[Block]:
         elif closing:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if depth:
-                if tag not in INLINE or top.aside:
+                if tag not in INLINE or stack[depth].part != stack[depth - 1].part:
                     end_block()
                 del stack[depth:]
                 top = stack[-1]
@@ -123,15 +131,16 @@ def text_blocks(html: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            aside = _set_aside(tag, attributes, top.in_article)
+            weight = _weight(tag, attributes, top.in_article)
             path = top.path
-            if tag not in INLINE or aside:
+            if tag not in INLINE or weight < 1:
                 end_block()
                 while len(stack) > 1 and tag not in INLINE and (stack[-1].tag in INLINE or tag in CLOSED_BY.get(stack[-1].tag, ())):
                     stack.pop()
                 path = f"{stack[-1].path}/{tag}"
             around = stack[-1]
-            top = Element(tag, path, around.aside or aside, around.in_article or tag in ("article", "main"), around.in_link or tag == "a")
+            part = (*around.part, at) if weight < 1 else around.part
+            top = Element(tag, path, part, around.weight * weight, around.in_article or tag in ("article", "main"), around.in_link or tag == "a")
             stack.append(top)
     parts.append(html[at:])
     end_block()
@@ -144,9 +153,19 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * values + padded[2:]) / 4
 
 
+def article_part(blocks: list[Block]) -> list[Block]:
+    """The blocks of the part with the most text by weight, and of those around it; other forms and named elements are left out."""
+    sizes: dict[tuple[int, ...], float] = {(): 0.0}
+    for text, linked, element in blocks:
+        size = max(0, len(text) - 2 * linked) * element.weight * (ARTICLE_WEIGHT if element.in_article else 1)
+        sizes[element.part] = sizes.get(element.part, 0.0) + size
+    most = max(sizes, key=sizes.__getitem__)
+    return [b for b in blocks if b.element.part == most[: len(b.element.part)]]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by newlines, empty if there is none."""
-    blocks = [b for b in text_blocks(html) if not b.element.aside]
+    blocks = article_part([b for b in text_blocks(html) if b.element.weight])
     if not blocks:
         return ""
     paths: dict[str, list[int]] = {}

@@ -92,6 +92,14 @@ def test_article_of_a_page():
     assert pages.main_text("") == "" and pages.main_text("<!-- open") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=aspnetForm>", "<div class='content-sidebar-wrap'>", "<form><div class='has-sidebar'>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_article_inside_a_form_or_named_wrapper(wrapper, element):
+    article = f"<{element}><h1>Title</h1><p>One, two, <b>three</b>, and a few more words.</p></{element}>"
+    page = f"<body><nav>Home</nav>{wrapper}{article}<div class=sidebar>Read this, too.</div></div></form><footer>(c)</footer></body>"
+    assert pages.main_text(page) == "Title\nOne, two, three, and a few more words."
+
+
 def test_repeated_lines_go_once(spark):
     line = "this long notice is printed at the foot of every single page of the site"
     texts = [f"{prose(1, 12)}\n{line}", f"{line}!\n{prose(2, 12)}", f"{prose(3, 12)}\n\n{line}\nshort", line, *ODD]
