@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, mix, span_hashes, window_hashes, word_bounds
 from digitspark.llm.graph import bucket_edges, components, saved, shared_buckets
-from digitspark.llm.sketches import signatures
+from digitspark.llm.sketches import own_values, signatures
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
 
@@ -26,6 +26,7 @@ GRAM = 5
 SIZE = 64  # elements of a signature
 MIN_SIMILARITY = 0.8
 LIKELY = 0.62  # estimated similarity from which a pair is compared exactly: three standard errors below
+FEW = 48  # signature values of its own under which a set's estimates scatter too much to rule a pair out
 TARGET_RECALL = 0.99
 SMALL = 32  # members of a bucket that is split no further
 DENSE = 0.6  # part of its parent from which a bucket is split no further: members that share so much are mostly alike
@@ -138,9 +139,15 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
 
 
 def _signature_comparer(values: pa.ChunkedArray):
-    """Compares sets by how many elements of their signatures agree."""
+    """Compares sets by how many elements of their signatures agree; two small sets are always worth an exact comparison."""
     table = np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, SIZE)
-    return lambda start, stop: (lambda i, rows: (table[start + rows] == table[start + i]).mean(1) >= LIKELY, lambda i, j: True)
+    few = own_values(table) < FEW
+
+    def within(start: int, stop: int):
+        own, small = table[start:stop], few[start:stop]
+        return lambda i, rows: ((own[rows] == own[i]).mean(1) >= LIKELY) | small[rows] & small[i], lambda i, j: True
+
+    return within
 
 
 def similar_rows(sets: list[np.ndarray]) -> np.ndarray:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_BORROWED = np.uint32(0x9E3779B1)  # added for each bin between a borrowed value and its own bin
+
+
 def signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """One row of ``size`` minima per set, whose 64-bit element hashes lie between consecutive ``bounds``.
 
@@ -25,7 +28,12 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     out = np.zeros((n, size), np.uint32)
     out[some] = np.take_along_axis(twice[some], source[some], axis=1)
     # A borrowed value is told apart from the bin's own by how far away it came from.
-    return out + ((source - np.arange(size)) * some[:, None]).astype(np.uint32) * np.uint32(0x9E3779B1)
+    return out + ((source - np.arange(size)) * some[:, None]).astype(np.uint32) * _BORROWED
+
+
+def own_values(table: np.ndarray) -> np.ndarray:
+    """How many values of each signature are not borrowed from the next bin."""
+    return (table != np.roll(table, -1, axis=1) + _BORROWED).sum(1)
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:

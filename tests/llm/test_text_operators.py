@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from digitspark.llm import decontaminate, language_id, licenses, lines, near_documents, ngram_model, packing, pages, personal_data, quality
 from digitspark.llm.boosting import Cell, boost, threshold
+from digitspark.llm.sketches import signatures
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "amber basin cedar delta ember fable grove haven inlet jetty knoll ledge maple north ocean plaza quill ridge stone thorn".split()
@@ -130,6 +132,18 @@ def test_near_documents_match_brute_force(spark):
     assert got[24]["class_id"] == 1 and got[26]["class_id"] == 25 and got[27]["class_id"] == 27
 
 
+def test_small_similar_sets_are_always_compared():
+    rng = np.random.default_rng(1)
+    for size in (5, 10, 15, 20, 40):
+        shared = size * 4 // 5
+        for _ in range(200):
+            union = rng.integers(0, 2**63, size).astype(np.uint64)
+            one, other = union[: shared + (size - shared) // 2], np.concatenate([union[:shared], union[shared + (size - shared) // 2 :]])
+            table = signatures(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]), near_documents.SIZE)
+            likely, _ = near_documents._signature_comparer(pa.chunked_array([[row.tobytes() for row in table]]))(0, 2)
+            assert likely(0, np.array([1])).all()
+
+
 def test_benchmark_passages(spark):
     item = prose(4, 30)
     edited = item.replace("stone", "stane", 1)
