@@ -25,6 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from the columns of ``df`` in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Tie each node's neighbours (the larger ones, or the smaller ones and itself) to the least of them."""
     if large:

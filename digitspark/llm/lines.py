@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.llm.flat_text import chunks, flat_bytes, lower_ascii, mix, span_hashes, word_bounds
-from digitspark.llm.graph import bucket_edges, components, saved, shared_buckets
+from digitspark.llm.graph import bucket_edges, components, saved, shared_buckets, unused_name
 from digitspark.llm.sketches import jaccard, signatures
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
@@ -28,11 +28,16 @@ MIN_BYTES = SHINGLE + 3  # shorter lines have under four shingles, so that only
 LIKELY = 0.6  # estimated similarity from which longer lines are compared exactly: three standard errors below
 
 
-def shingles(flat: np.ndarray) -> np.ndarray:
-    """Hash of the ``SHINGLE`` bytes from each position, A to Z lower-cased and white space as blanks."""
+def compared(flat: np.ndarray) -> np.ndarray:
+    """The bytes by which lines are compared: A to Z lower-cased and white space as blanks."""
     table = lower_ascii().copy()
     table[9:14] = 32
-    padded = np.concatenate([table[flat], np.zeros(SHINGLE, np.uint8)])
+    return table[flat]
+
+
+def shingles(flat: np.ndarray) -> np.ndarray:
+    """Hash of the ``SHINGLE`` compared bytes from each position."""
+    padded = np.concatenate([compared(flat), np.zeros(SHINGLE, np.uint8)])
     windows = np.lib.stride_tricks.sliding_window_view(padded, SHINGLE)[: len(flat)]
     return mix(np.ascontiguousarray(windows).view(np.uint64).reshape(-1))
 
@@ -40,7 +45,7 @@ def shingles(flat: np.ndarray) -> np.ndarray:
 def sketch_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place, line, bands) for each line with a word; line is a 64-bit hash of its bytes.
 
-    Lines under ``MIN_BYTES`` have no bands: they are only compared exactly, by that hash.
+    Lines under ``MIN_BYTES`` have no bands: they are only compared exactly, by the hash of their compared bytes.
     """
 
     def sketch(batches):
@@ -62,9 +67,9 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
             keys = np.zeros(table.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(31) + table[:, :, k])
+            lines = np.where(long, span_hashes(flat, starts, ends), span_hashes(compared(flat), starts, ends))
             yield pa.record_batch({
-                "doc_id": batch.column(0).take(pa.array(row)), "place": place.astype(np.int32),
-                "line": span_hashes(flat, starts, ends).view(np.int64),
+                "doc_id": batch.column(0).take(pa.array(row)), "place": place.astype(np.int32), "line": lines.view(np.int64),
                 "bands": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32), keys.ravel().view(np.int64))})
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, place int, line long, bands array<long>")
@@ -125,21 +130,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with every line that repeats an earlier one taken out, and n_removed.
+def remove_repeated_lines(docs: DataFrame, removed: str = "n_removed") -> DataFrame:
+    """``docs`` with every line that repeats an earlier one taken out, and how many went as column ``removed``.
 
     Lines without a word always stay, as do rows without an id. Rows that share an
-    id count as one document. All columns are kept; n_chars, where there is one, is counted anew.
+    id count as one document. All columns are kept, but for one named ``removed``; n_chars, where there is one, is counted anew.
     """
     ship_package(docs.sparkSession)
-    drop = repeated_lines(docs).select(F.col("doc_id").alias("_id"), "places")
-    joined = docs.join(drop, F.col("doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumn("text", text).withColumn("n_removed", F.coalesce(F.size("places"), F.lit(0)))
+    key, places = unused_name(docs, "id"), unused_name(docs, "places")
+    drop = repeated_lines(docs).select(F.col("doc_id").alias(key), F.col("places").alias(places))
+    joined = docs.join(drop, F.col("doc_id") == F.col(key), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(places, i))
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    changed = {"text": text, removed: F.coalesce(F.size(places), F.lit(0))}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, "n_removed")
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return joined.withColumns(changed).select(*[c for c in docs.columns if c != removed], removed)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

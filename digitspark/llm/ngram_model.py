@@ -26,7 +26,8 @@ from digitspark.sources.tables import read_table
 
 END = np.uint64(0x5DEECE66D1234567)  # the token that closes every text
 RUN_KEYS = 4_000_000
-SHARDS = 64
+MIN_SHARDS = 64
+SHARD_BYTES = 64 << 20  # of text for each shard
 
 
 def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,15 +44,14 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pack_run(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys as differences, all by byte position, so that Spark's compression removes their zeros."""
     steps = np.diff(keys, prepend=np.uint64(0))
-    planes = [a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (steps, counts.astype(np.uint32))]
+    planes = [a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (steps, counts.astype(np.uint64))]
     return b"".join(planes)
 
 
 def unpack_run(run: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = len(run) // 12
-    planes = np.frombuffer(run, np.uint8)
-    steps = np.ascontiguousarray(planes[: 8 * n].reshape(8, n).T).view(np.uint64)[:, 0]
-    return np.cumsum(steps, dtype=np.uint64), np.ascontiguousarray(planes[8 * n :].reshape(4, n).T).view(np.uint32)[:, 0]
+    planes = np.frombuffer(run, np.uint8).reshape(2, 8, -1)
+    steps, counts = (np.ascontiguousarray(p.T).view(np.uint64)[:, 0] for p in planes)
+    return np.cumsum(steps, dtype=np.uint64), counts
 
 
 def _runs(keys: np.ndarray, weights: np.ndarray | None, edges: np.ndarray) -> pa.RecordBatch:
@@ -71,7 +71,7 @@ def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts.astype(np.uint64), first)
+    return keys[first], np.add.reduceat(counts, first)
 
 
 def _write(folder: str, array: np.ndarray) -> str:
@@ -117,7 +117,7 @@ def _count(runs: DataFrame, folder: str) -> dict[int, Shard]:
     def merge(table: pa.Table) -> pa.Table:
         keys, counts = _merge(table)
         low = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.table({"shard": table.column("shard")[:1], "keys": [_write(folder, keys)], "counts": [_write(folder, counts.astype(np.uint32))],
+        return pa.table({"shard": table.column("shard")[:1], "keys": [_write(folder, keys)], "counts": [_write(folder, counts)],
                          "size": [len(keys)], "total": [int(counts.sum())], "low_counts": [low]})
 
     return {r["shard"]: Shard(*r[1:]) for r in runs.groupBy("shard").applyInArrow(merge, SHARD).collect()}
@@ -142,7 +142,7 @@ class Lookup:
                 at = np.minimum(np.searchsorted(known, part), len(known) - 1)
                 hit = known[at] == part
                 place[cuts[k] : cuts[k + 1]][hit] = self.first[k] + at[hit]
-                count[cuts[k] : cuts[k + 1]][hit] = mapped(shard.counts, "uint32")[at[hit]]
+                count[cuts[k] : cuts[k + 1]][hit] = mapped(shard.counts, "uint64")[at[hit]]
         return place, count
 
 
@@ -187,7 +187,8 @@ def fit(docs: DataFrame) -> Model:
     folder = new_work_dir(spark, "ngrams")
     filesystem(folder)[0].create_dir(filesystem(folder)[1])
     docs = docs.select("text")
-    even = np.arange(1, SHARDS, dtype=np.uint64) * np.uint64(2**64 // SHARDS)
+    shards = max(MIN_SHARDS, (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // SHARD_BYTES)
+    even = np.arange(1, shards, dtype=np.uint64) * np.uint64(2**64 // shards)
 
     def gather(keys_of, edges):
         def run(batches):
@@ -205,7 +206,9 @@ def fit(docs: DataFrame) -> Model:
     words = _count(gather(lambda tokens, bounds: tokens, even), folder)
     lookup = Lookup(words, even)
     size = int(lookup.first[-1])
-    numbers = (np.arange(1, SHARDS) * (size + 2) // SHARDS).astype(np.uint64)
+    if size + 2 > 1 << 32:
+        raise ValueError(f"{size} distinct words are more than a pair of word numbers holds")
+    numbers = (np.arange(1, shards) * (size + 2) // shards).astype(np.uint64)
     pair_edges = numbers << np.uint64(32)
     pairs = _count(gather(lambda tokens, bounds: _pair_keys(tokens, bounds, lookup)[0], pair_edges), folder)
 
@@ -215,9 +218,9 @@ def fit(docs: DataFrame) -> Model:
     def summarize(batches):
         for batch in batches:
             for k, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "keys", "counts")), strict=True):
-                keys, counts = mapped(keys, "uint64"), mapped(counts, "uint32")
+                keys, counts = mapped(keys, "uint64"), mapped(counts, "uint64")
                 context = (keys >> np.uint64(32)).astype(np.int64) - starts[k]
-                table = np.zeros((starts[k + 1] - starts[k], 4), np.uint32)
+                table = np.zeros((starts[k + 1] - starts[k], 4), np.uint64)
                 table[:, 0] = np.bincount(context, counts, len(table))
                 for level in (1, 2, 3):
                     table[:, level] = np.bincount(context[np.minimum(counts, 3) == level], minlength=len(table))
@@ -264,7 +267,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id") -> DataFrame
             cuts = np.searchsorted(context, starts)
             for k, path in m.contexts.items():
                 if cuts[k + 1] > cuts[k]:
-                    stats[cuts[k] : cuts[k + 1]] = mapped(path, "uint32").reshape(-1, 4)[context[cuts[k] : cuts[k + 1]] - starts[k]]
+                    stats[cuts[k] : cuts[k + 1]] = mapped(path, "uint64").reshape(-1, 4)[context[cuts[k] : cuts[k + 1]] - starts[k]]
             times = np.maximum(stats[:, 0], 1)
             chance = np.where(stats[:, 0] > 0, (seen - cut[np.minimum(seen, 3)]) / times + stats[:, 1:] @ cut[1:] / times * below, below)
             base = np.log10((count + 0.1) / (total + 0.1 * (size + 1)))

@@ -39,7 +39,7 @@ LOOSE = {
 }
 
 # What a text must hold for a pattern to match at all.
-NEEDS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9 -][0-9]", "phone": r"[0-9][0-9 ().-][0-9(]"}
+NEEDS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9 -][0-9]", "phone": r"\+[0-9]|[0-9][0-9 ().-][0-9(]"}
 
 
 def _digits(text: Column) -> Column:
@@ -88,8 +88,9 @@ def find_all(texts: DataFrame) -> DataFrame:
 
 
 def features() -> list[Column]:
-    """Format and context of a candidate, as small integers."""
-    found, flag = F.col("found"), lambda c: c.cast("int")
+    """Format and context of a candidate, as small integers; a spelled-out address counts as written plainly."""
+    flag = lambda c: c.cast("int")
+    found = F.regexp_replace(F.regexp_replace("found", r" ?[(\[]at[)\]] ?", "@"), r" ?[(\[]dot[)\]] ?", ".")
     groups = F.filter(F.split(found, "[^0-9]+"), lambda g: g != "")
     return [
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int"),
@@ -105,7 +106,9 @@ def select_spans(texts: DataFrame, max_cells: int = 5_000, precision: float = 0.
 
     The trees learn from at most ``max_cells`` feature combinations, the most frequent first. A candidate is
     proposed only if it passes its kind's check. It is positive if a strict span equals it, negative if it cuts into one or stands where no strict
-    pattern matched, and open if the strict pattern of its kind matched around it but failed its check.
+    pattern matched, and open if the strict pattern of its kind matched around it but failed its check. An address that is
+    spelled out, as in "name (at) site (dot) org", is open too: no strict pattern could settle it, so the trees
+    judge it without learning from it.
     """
     every = saved(find_all(texts).withColumn("passed", passes(F.col("kind"), F.col("found"))), "matches")
     settled = every.where("strict").select("id", "hash", F.col("kind").alias("k"), F.col("start").alias("s"), F.col("end").alias("e"), "passed")
@@ -118,7 +121,8 @@ def select_spans(texts: DataFrame, max_cells: int = 5_000, precision: float = 0.
         F.coalesce(F.bool_or(F.col("passed") & meets), F.lit(False)).alias("taken"),
         F.coalesce(F.bool_or(~F.col("passed") & meets & (F.col("k").isin("phone", "card", "ip")) & ~same), F.lit(False)).alias("open")))
     named = features()
-    cells = (judged.where("taken or not open").withColumn("fold", F.pmod(F.col("hash"), F.lit(3)) == 0)
+    spelled_out = (F.col("kind") == "email") & ~F.col("found").contains("@")
+    cells = (judged.where((F.col("taken") | ~F.col("open")) & ~spelled_out).withColumn("fold", F.pmod(F.col("hash"), F.lit(3)) == 0)
              .groupBy("fold", *[c.alias(f"f{k}") for k, c in enumerate(named)])
              .agg(F.count_if("equal").alias("yes"), F.count_if(~F.col("equal")).alias("no"))
              .orderBy(F.desc(F.col("yes") + F.col("no"))).limit(max_cells).collect())

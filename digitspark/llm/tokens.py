@@ -29,17 +29,21 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordTokenizer(dict):
-    """Word -> ids as little-endian 32-bit bytes, for a lower-casing tokenizer whose words end at white space."""
+    """Word -> ids as little-endian 32-bit bytes, for a lower-casing tokenizer whose words end at white space.
+
+    A special token written out in a text gets its own id, as in a plain call of the tokenizer.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
+        special = "|".join(map(re.escape, (t.content for t in self.whole.get_added_tokens_decoder().values())))
+        self.special = re.compile(special or r"(?!)", re.IGNORECASE)
         self.model = self.whole.model
         self.letters = _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        if not _PLAIN.fullmatch(word):
+        if not _PLAIN.fullmatch(word) or self.special.search(word):
             ids = self.whole.encode(word, add_special_tokens=False).ids
         elif (pieces := _PIECES.findall(word.lower())) == [word]:
             written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
@@ -53,7 +57,7 @@ class WordTokenizer(dict):
         """The ids of a whole text."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        words = text.lower().split() if _PLAIN.fullmatch(text) else re.split("[ \t-\r]+", text)
+        words = text.lower().split() if _PLAIN.fullmatch(text) and not self.special.search(text) else re.split("[ \t-\r]+", text)
         return b"".join(map(self.__getitem__, words))
 
 

@@ -8,10 +8,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from digitspark.llm import decontaminate, language_id, licenses, lines, near_documents, ngram_model, packing, pages, personal_data, quality
 from digitspark.llm.boosting import Cell, boost, threshold
 from digitspark.llm.sketches import signatures
+from digitspark.llm.tokens import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "amber basin cedar delta ember fable grove haven inlet jetty knoll ledge maple north ocean plaza quill ridge stone thorn".split()
@@ -213,3 +215,45 @@ def test_members_take_the_least_connected_id():
     for a, b in ((0, 1), (1, 2), (3, 4)):
         chain[a, b] = chain[b, a] = True
     assert near_documents.least_connected(chain, np.array([9, 4, 7, 8, 6])).tolist() == [4, 4, 4, 6, 6]
+
+
+@pytest.mark.parametrize("label, notice", [
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"),
+    ("agpl", "You should have received a copy of the GNU Affero General Public License along with this program. If not, see the site"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+])
+def test_related_licenses_are_told_apart(spark, label, notice):
+    got = by_id(licenses.scan(table(spark, [f"{prose(3, 30)} {notice} {prose(4, 30)}", notice])))
+    assert got[0]["labels"] == got[1]["labels"] == label
+
+
+def test_personal_data_in_unusual_forms(spark):
+    # Invented addresses and numbers.
+    known = [f"write to user{k}@site{k % 7}.example.org or call +1 200 555 01{k % 90 + 10}{" 77 88" * (k % 2)}" for k in range(300)]
+    got = by_id(personal_data.find_personal_data(table(spark, ["call +49 - 30 - 12 - 34 - 56 now", "ask jo.doe (at) site (dot) org soon", *known])))
+    assert (got[0]["n_phone"], got[0]["spans"]) == (1, "phone:5:28")
+    assert (got[1]["n_email"], got[1]["spans"]) == (0, "email:4:30")
+
+
+def test_short_lines_are_compared_without_letter_case(spark):
+    docs = table(spark, ["Read More\nalpha", "Read more\nbeta"]).selectExpr("*", "1 as places", "2 as _id", "'x' as n_removed")
+    got = by_id(lines.remove_repeated_lines(docs))
+    assert (got[0]["text"], got[1]["text"], got[1]["n_removed"], got[1]["places"], got[1]["_id"]) == ("Read More\nalpha", "beta", 1, 1, 2)
+
+
+def test_counts_beyond_32_bits():
+    keys, counts = np.array([3, 9], np.uint64), np.array([2**32 + 5, 1], np.uint64)
+    table = pa.table({"run": [ngram_model.pack_run(keys, counts)] * 2})
+    assert [a.tolist() for a in ngram_model._merge(table)] == [[3, 9], [2**33 + 10, 2]]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_packed_ids_are_those_of_a_plain_call():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    plain = Tokenizer.from_str(definition)
+    for text in ["The end<|endoftext|> of <|startoftext|>", "<|ENDOFTEXT|> x", "naïve 中文 <|endoftext|>It's 42", ""]:
+        assert memoryview(word_tokenizer(definition).encode(text)).cast("I").tolist() == plain.encode(text, add_special_tokens=False).ids
