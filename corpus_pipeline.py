@@ -1,7 +1,9 @@
 """Turn a table of raw documents into packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the
-columns of ``docs``; the last one returns where each document's tokens go.
+columns of ``docs``; the last one returns where each document's tokens go. A null or empty
+text fails the quality rules. Rows that repeat a document, id included, count as one document
+and stay or go together. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.llm import decontaminate, lines, near_documents, packing, quality
-from digitspark.llm.graph import saved
+from digitspark.llm.graph import saved, unused_name
 from digitspark.sources.tables import read_table
 
 
@@ -21,9 +23,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones, and documents of which no word is left."""
-    cleaned = lines.remove_repeated_lines(docs)
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    """Take out lines that repeat earlier ones, and documents that this leaves with fewer words than the quality rules ask for.
+
+    What is left of a near copy is such a fragment: its edited lines without their context.
+    """
+    removed = unused_name(docs, "n_removed")
+    cleaned = lines.remove_repeated_lines(docs, removed)
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return cleaned.where((F.col(removed) == 0) | (n_words >= quality.MIN_WORDS)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
