@@ -7,7 +7,7 @@ written one) is committed, the parameter table holds exactly the record's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitspark.functions.columns import is_finite
@@ -16,6 +16,12 @@ CKPT = ["run_id", "epoch", "rank"]
 PARAM_KEY = ["layer", "out_idx", "in_idx"]
 
 
+def checkpoint_name(prefix: Column, rank: Column, epoch: Column) -> Column:
+    """The file name of a checkpoint: prefix, ``-<rank>`` for ranks above 0, the epoch in four digits or more, ``.params``."""
+    own = F.when(rank > 0, F.concat(F.lit("-"), rank.cast("string"))).otherwise(F.lit(""))
+    return F.concat(prefix, own, F.lit("-"), F.format_string("%04d", epoch), F.lit(".params"))
+
+
 def latest_file_rows(files: DataFrame) -> DataFrame:
     """Per (run, epoch, rank): the file record with the latest ``written_at``."""
     return files.groupBy(*CKPT).agg(
@@ -169,13 +175,7 @@ def file_reconciliation(params: DataFrame, files: DataFrame, options: DataFrame)
         .when(F.col("_file").isNotNull(), F.lit("file_only"))
         .otherwise(F.lit("params_only"))
     )
-    expected = F.concat(
-        F.col("model_prefix"),
-        F.when(F.col("rank") > 0, F.concat(F.lit("-"), F.col("rank").cast("string"))).otherwise(F.lit("")),
-        F.lit("-"),
-        F.format_string("%04d", F.col("epoch")),
-        F.lit(".params"),
-    )
+    expected = checkpoint_name(F.col("model_prefix"), F.col("rank"), F.col("epoch"))
     return j.select(
         *CKPT,
         side.alias("side"),
@@ -183,3 +183,54 @@ def file_reconciliation(params: DataFrame, files: DataFrame, options: DataFrame)
         expected.alias("expected_path"),
         (F.col("path") == expected).alias("path_ok"),
     )
+
+
+def worker_copies(params: DataFrame, workers: DataFrame) -> DataFrame:
+    """The values of both tables, each parameter of a copy once; where both hold it, ``workers`` counts.
+
+    Rows are dealt by parameter, whatever the copy, so that comparing copies needs no further shuffle.
+    """
+    both = params.withColumn("_own", F.lit(0)).unionByName(workers.withColumn("_own", F.lit(1)))
+    dealt = both.repartition("run_id", "epoch", *PARAM_KEY)
+    return dealt.groupBy("run_id", "epoch", *PARAM_KEY, "rank").agg(F.max_by("value", "_own").alias("value"))
+
+
+def copy_differences(copies: DataFrame) -> DataFrame:
+    """Per (run, epoch, layer) with two copies or more: how many parameters are missing or differ between copies, and by how much.
+
+    One aggregation compares all copies of a parameter. NaN equals NaN and +0 equals -0; only parameters whose
+    values are all finite have a difference.
+    """
+    ranks = copies.select(*CKPT).distinct().groupBy("run_id", "epoch").agg(F.count(F.lit(1)).cast("int").alias("n_ranks")).where("n_ranks > 1")
+    value = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))
+    each = copies.groupBy("run_id", "epoch", *PARAM_KEY).agg(
+        F.count(F.lit(1)).alias("_present"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    )
+    changed = F.col("_low") != F.col("_high")
+    apart = F.when(changed & is_finite(F.col("_low")) & is_finite(F.col("_high")), F.col("_high") - F.col("_low"))
+    return each.join(ranks, ["run_id", "epoch"]).groupBy("run_id", "epoch", "layer", "n_ranks").agg(
+        F.count(F.lit(1)).alias("n_params"),
+        F.count_if(F.col("_present") < F.col("n_ranks")).alias("n_missing"),
+        F.count_if(changed).alias("n_changed"),
+        F.max(apart).alias("max_diff"),
+        F.avg(apart).alias("mean_diff"),
+    )
+
+
+def whole_copies(copies: DataFrame, options: DataFrame, inputs: int) -> DataFrame:
+    """Per (run, epoch): ``source_rank``, the lowest rank whose copy holds every parameter of the run's network, no other, and only finite values.
+
+    Runs without options, or with a width or class number that is missing or not positive, have none.
+    """
+    widths = options.select("run_id", F.concat(F.array(F.lit(inputs)), "hidden", F.array("num_classes")).alias("_widths"))
+    widths = widths.where(F.forall("_widths", lambda w: F.coalesce(w > 0, F.lit(False))))
+    sizes = F.transform("_widths", lambda w, i: F.when(i > 0, w.cast("bigint") * (F.get("_widths", i - 1) + 1)).otherwise(0))
+    expected = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    known = copies.join(widths.withColumn("_expected", expected), "run_id")
+    layer = F.col("layer")
+    fits = (
+        (layer >= 1) & (layer < F.size("_widths")) & (F.col("out_idx") >= 0) & (F.col("out_idx") < F.get("_widths", layer))
+        & (F.col("in_idx") >= -1) & (F.col("in_idx") < F.get("_widths", layer - 1)) & is_finite(F.col("value"))
+    )
+    per_copy = known.groupBy(*CKPT, "_expected").agg(F.count(F.lit(1)).alias("_n"), F.count_if(fits).alias("_fit"))
+    return per_copy.where("_n = _expected and _fit = _expected").groupBy("run_id", "epoch").agg(F.min("rank").alias("source_rank"))

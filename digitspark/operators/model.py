@@ -101,7 +101,7 @@ def model_frame(spark: SparkSession, net: network.Network) -> DataFrame:
     """A small model as a parameter DataFrame (bounded by the network size)."""
     cols = network.to_columns(net)
     table = pa.table({k: pa.array(v) for k, v in cols.items()})
-    return spark.createDataFrame(table.to_pandas())
+    return spark.createDataFrame(table)
 
 
 def _features(batch: pa.RecordBatch) -> np.ndarray:
@@ -224,11 +224,11 @@ def multi_model_totals(examples: DataFrame, models: dict[int, network.Network])
     )
 
 
-def keyed_model_totals(rows: DataFrame, models: dict[int, network.Network]) -> DataFrame:
-    """Score every row with the model named by its ``model`` column; totals per model.
+def keyed_model_totals(rows: DataFrame, models: dict[int, dict[int, network.Network]]) -> DataFrame:
+    """Score every row with all models of its ``stream``; rows, correct predictions and summed loss per model.
 
-    Each task keeps one partial (rows, correct, loss sum) per model it met, so
-    only those partials are shuffled.
+    ``models`` holds each stream's models by key. Non-finite probabilities count as wrong. Each task keeps one partial
+    result per model it met, so only those are shuffled.
     """
     runtime.ship_package(rows.sparkSession)
     schema = "model BIGINT, n BIGINT, n_correct BIGINT, loss_sum DOUBLE"
@@ -238,15 +238,17 @@ def keyed_model_totals(rows: DataFrame, models: dict[int, network.Network]) -> D
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys = batch.column(batch.schema.get_field_index("model")).to_numpy(zero_copy_only=False)
+            streams = batch.column(batch.schema.get_field_index("stream")).to_numpy(zero_copy_only=False)
             x, y = _features(batch), _labels(batch)
-            for k in np.unique(keys):
-                sel = keys == k
-                _, pred, loss = network.score(models[int(k)], x[sel], y[sel])
-                a = acc.setdefault(int(k), [0, 0, 0.0])
-                a[0] += int(sel.sum())
-                a[1] += int((pred == y[sel]).sum())
-                a[2] += float(loss.sum())
+            for stream in np.unique(streams):
+                sel = streams == stream
+                for k, net in models[int(stream)].items():
+                    with np.errstate(all="ignore"):
+                        p, pred, loss = network.score(net, x[sel], y[sel])
+                    a = acc.setdefault(k, [0, 0, 0.0])
+                    a[0] += int(sel.sum())
+                    a[1] += int(((pred == y[sel]) & np.isfinite(p).all(axis=1)).sum())
+                    a[2] += float(loss.sum())
         if acc:
             ks = list(acc)
             yield pa.RecordBatch.from_arrays(
@@ -259,11 +261,37 @@ def keyed_model_totals(rows: DataFrame, models: dict[int, network.Network]) -> D
                 names=["model", "n", "n_correct", "loss_sum"],
             )
 
-    return rows.select("model", "label", "pixels").mapInArrow(run, schema).groupBy("model").agg(
+    return rows.select("stream", "label", "pixels").mapInArrow(run, schema).groupBy("model").agg(
         F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"), F.sum("loss_sum").alias("loss_sum")
     )
 
 
+def predictions(rows: DataFrame, models: dict[int, network.Network], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with the prediction of the model that ``model`` names, and its confidence.
+
+    Labels play no part. Both results are null where a probability is not finite. ``rows`` may be a stream.
+    """
+    runtime.ship_package(rows.sparkSession)
+    fields = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys, x = batch.column("model").to_numpy(zero_copy_only=False), _features(batch)
+            p = np.zeros((len(keys), 0))
+            for k in np.unique(keys):
+                with np.errstate(all="ignore"):
+                    scores, _, _ = network.score(models[int(k)], x[keys == k])
+                p = p if p.shape[1] else np.zeros((len(keys), scores.shape[1]))
+                p[keys == k] = scores
+            unknown = ~np.isfinite(p).all(axis=1)
+            found = [pa.array(p.argmax(axis=1).astype(np.int32), mask=unknown), pa.array(p.max(axis=1), mask=unknown), list_array(p)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *found], names=[*keep, "prediction", "confidence", "probability"])
+
+    return rows.select("model", "pixels", *keep).mapInArrow(run, f"{fields}, prediction INT, confidence DOUBLE, probability ARRAY<DOUBLE>")
+
+
 def ensemble_scores(examples: DataFrame, nets: list[network.Network]) -> DataFrame:
     """Mean of the models' probabilities per example, with its prediction."""
     runtime.ship_package(examples.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark import runtime
+from digitspark.functions.columns import IMAGE_BYTES
 from digitspark.operators import checkpoints as ops
 from digitspark.operators.runs import run_options
 from digitspark.sources import checkpoint_store
@@ -62,3 +63,29 @@ def checkpoint_write(spark: SparkSession, tables_dir: str, root: str | None = No
     root = root or runtime.new_work_dir(spark, "checkpoints")
     checkpoint_store.write_checkpoints(params.where(F.col("rank") == 0), root)
     return checkpoint_store.read_checkpoints(spark, root)
+
+
+def checkpoint_diff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, epoch and layer, how many parameters differ between the copies of different workers, and by how much."""
+    params, _ = _tables(spark, tables_dir)
+    return ops.copy_differences(ops.worker_copies(params, read_table(spark, tables_dir, "worker_params")))
+
+
+def restore_checkpoints(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Give every run and epoch one whole saved model: the copy of the lowest rank that is complete and finite.
+
+    Each taken copy is written as its epoch's complete checkpoint under ``root``. Returns its parameters with the rank they came from.
+    """
+    params, _ = _tables(spark, tables_dir)
+    options = run_options(read_table(spark, tables_dir, "train_runs"))
+    work = runtime.new_work_dir(spark, "restored")
+    ops.worker_copies(params, read_table(spark, tables_dir, "worker_params")).write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")
+    ops.whole_copies(copies, options, IMAGE_BYTES).write.parquet(f"{work}/taken")
+    taken = spark.read.parquet(f"{work}/taken")
+    root = root or f"{work}/checkpoints"
+    whole = copies.join(taken.withColumnRenamed("source_rank", "rank"), ["run_id", "epoch", "rank"])
+    checkpoint_store.write_checkpoints(whole, root, [(r["run_id"], r["epoch"]) for r in taken.collect()])
+    return checkpoint_store.read_checkpoints(spark, root).join(taken, ["run_id", "epoch"]).select(
+        "run_id", "epoch", "layer", "out_idx", "in_idx", "value", "source_rank"
+    )

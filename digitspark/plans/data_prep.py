@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from digitspark import runtime
 from digitspark.functions.columns import flatten_tensor, image_tensor as tensor_expr
-from digitspark.operators import batching, content, records
+from digitspark.operators import batching, content, history, records
+from digitspark.operators.runs import run_options
+from digitspark.sources.idx_writer import write_files
 from digitspark.sources.tables import read_table
 
 MAIN_SET = "s3://lab-digits-archive/sets/main/"
@@ -56,6 +58,18 @@ def examples_build(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return written.select("image_set", "record_no", "image_id", "pixels", "label")
 
 
+def idx_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every set's clean examples as the pair of IDX files that the training command reads.
+
+    Returns the manifest: one row per file with its records, bytes and checksum. A later export to the same
+    folder replaces the files.
+    """
+    out = out_dir or runtime.new_work_dir(spark, "idx-export")
+    examples = examples_frame(spark, tables_dir)
+    written = [write_files(examples, out, kind) for kind in ("images", "labels")]
+    return written[0].unionByName(written[1]).select("image_set", "file_name", "n_records", "n_bytes", "md5")
+
+
 def image_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every distinct image record classified valid or rejected; rejected rows are
     also written to a quarantine table."""
@@ -131,6 +145,24 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content.conflicting_label_groups(examples_frame(spark, tables_dir))
 
 
+def leak_free_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every image record's fold of five for validation; byte-equal images of any sets share one."""
+    images, _ = _inputs(spark, tables_dir)
+    chosen = records.latest_valid_images(images).select(*records.KEY, "image_id", "pixels")
+    return content.content_folds(chosen).select(*records.KEY, "image_id", "group_key", "fold")
+
+
+def outdated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run with how the examples of its set have changed since it was submitted, to decide what to retrain."""
+    images, labels = _inputs(spark, tables_dir)
+    submitted = read_table(spark, tables_dir, "train_runs")
+    runs = run_options(submitted).select("run_id", "image_set").join(submitted.select("run_id", F.col("submitted_at").alias("at")), "run_id")
+    counts = ["n_then", "n_now", "n_added", "n_removed", "n_relabelled", "n_replaced"]
+    compared = runs.join(history.changes_since(images, labels, runs), ["image_set", "at"], "left")
+    filled = compared.select("run_id", "image_set", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return filled.withColumn("outdated", F.greatest(*counts[2:]) > 0)
+
+
 def mean_image_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average scaled pixel value of each class at each of the 784 positions."""
     runtime.ship_package(spark)

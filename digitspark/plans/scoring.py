@@ -246,7 +246,7 @@ def checkpoint_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Runs are ranked by that accuracy (ties share a rank). Models are loaded and
     shipped in waves whose total size fits the model size limit; within a wave
-    each example row is scored by the model of the run it belongs to.
+    each example is read once and scored by the models of all runs on its set.
     """
     params, files = _ckpt_tables(spark, tables_dir)
     latest = {r["run_id"]: (r["epoch"], r["n_params"]) for r in checkpoints.latest_usable(params, files).collect()}
@@ -262,8 +262,10 @@ def checkpoint_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
             .toPandas()
         )
         models = {int(k): network.from_frame(g) for k, g in pdf.groupby("run_id")}
-        rows = examples.join(opts.where(F.col("run_id").isin(wave)), "image_set").withColumnRenamed("run_id", "model")
-        parts.append(model.keyed_model_totals(rows, models))
+        own = opts.where(F.col("run_id").isin(wave)).groupBy("image_set").agg(F.collect_list("run_id").alias("_runs")).collect()
+        streams = spark.createDataFrame([(r["image_set"], i) for i, r in enumerate(own)], "image_set STRING, stream INT")
+        shared = {i: {k: models[k] for k in r["_runs"]} for i, r in enumerate(own)}
+        parts.append(model.keyed_model_totals(examples.join(streams, "image_set"), shared))
     if not parts:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
     totals = parts[0]
@@ -344,9 +346,11 @@ def dead_hidden_units(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 
 def _first_batch(spark: SparkSession, tables_dir: str, image_set: str, seed: int, batch_size: int) -> DataFrame:
-    ex = examples_frame(spark, tables_dir).where(F.col("image_set") == image_set)
-    shuffled = batching.seeded_shuffle(ex, seed=seed)
-    return batching.minibatch(shuffled, batch_size, True).where(F.col("batch") == 0)
+    """The first mini-batch of a set's shuffled examples. It is chosen by ids; only its own images are read with their pixels."""
+    ids = examples_frame(spark, tables_dir, with_pixels=False).where(F.col("image_set") == image_set)
+    first = batching.minibatch(batching.seeded_shuffle(ids, seed=seed), batch_size, True).where(F.col("batch") == 0)
+    images = read_table(spark, tables_dir, "digit_images").select("image_id", "pixels")
+    return images.join(F.broadcast(first), "image_id").dropDuplicates(["image_id"])  # one batch of ids
 
 
 def mlp_gradient(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from digitspark import runtime
 from digitspark.operators.runs import run_options
+from digitspark.plans.scoring import default_model
 from digitspark.sources.tables import read_table
-from digitspark.streaming import checkpoint_watch, examples_ingest, progress_streams
+from digitspark.streaming import checkpoint_watch, classify_images, examples_ingest, progress_streams
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -54,3 +55,10 @@ def stream_examples_ingest(spark: SparkSession, tables_dir: str, work_dir: str |
     return examples_ingest.run_examples_ingest(
         spark, _path(tables_dir, "digit_images"), _path(tables_dir, "digit_labels"), work
     )
+
+
+def stream_classify_images(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every arriving image's predicted digit and the model's confidence; labels are not needed."""
+    work = work_dir or runtime.new_work_dir(spark, "stream-classify")
+    choose = lambda: default_model(spark, tables_dir)
+    return classify_images.run_classify_images(spark, _path(tables_dir, "digit_images"), work, choose)

@@ -8,7 +8,9 @@ created and registered as the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -46,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        if not spark.conf.get("spark.master", "").startswith("local["):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="digitspark-")
         if context is not None:
@@ -64,6 +66,11 @@ def _context(spark: SparkSession):
         return None
 
 
+def folder_name(text: str) -> str:
+    """A folder name for any text: its plain characters for readers, and a hash so that no two texts share one."""
+    return f"{re.sub('[^A-Za-z0-9.-]+', '_', text)[:100]}-{hashlib.md5(text.encode()).hexdigest()[:12]}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/digitspark/{name}-{uuid.uuid4().hex[:12]}"

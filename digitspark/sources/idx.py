@@ -16,6 +16,8 @@ Usage::
     register(spark)
     images = spark.read.format("idx").option("kind", "images").load(folder)
     labels = spark.read.format("idx").option("kind", "labels").load(folder)
+
+``idx_writer.write_files`` writes such files.
 """
 
 from __future__ import annotations
@@ -31,9 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from digitspark import runtime
+from digitspark.sources.idx_writer import IMAGE_MAGIC, LABEL_MAGIC, PartWriter
 
-IMAGE_MAGIC = 2051
-LABEL_MAGIC = 2049
 IMAGE_SCHEMA = "image_set STRING, id BIGINT, height INT, width INT, pixels BINARY"
 LABEL_SCHEMA = "image_set STRING, id BIGINT, label INT"
 SUFFIX = {"images": "idx3-ubyte", "labels": "idx1-ubyte"}
@@ -102,7 +103,9 @@ class IdxReader(DataSourceReader):
                 parts.append(IdxRange(uri, set_url, header, rec, start, min(self.per_partition, count - start), h, w))
         return parts
 
-    def read(self, partition: IdxRange):
+    def read(self, partition: IdxRange | None):
+        if partition is None:  # a folder without files of this kind
+            return
         fsys, path = runtime.filesystem(partition.uri)
         with fsys.open_input_file(path) as f:
             f.seek(partition.header + partition.start * partition.record_bytes)
@@ -147,6 +150,9 @@ class IdxDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return IdxReader(self.options, self._kind())
 
+    def writer(self, schema, overwrite: bool) -> PartWriter:
+        return PartWriter(self.options["path"], self._kind())
+
 
 def register(spark: SparkSession) -> None:
     """Register the ``idx`` data source with the session (and ship this package to executors)."""

@@ -22,6 +22,10 @@ JOBS = {
     "duplicate_image_content": data_prep.duplicate_image_content,
     "cross_set_leakage": data_prep.cross_set_leakage,
     "label_conflicts": data_prep.label_conflicts,
+    "leak_free_folds": data_prep.leak_free_folds,
+    "outdated_runs": data_prep.outdated_runs,
+    "checkpoint_diff_report": checkpoints.checkpoint_diff_report,
+    "restore_checkpoints": checkpoints.restore_checkpoints,
     "mean_image_per_class": data_prep.mean_image_per_class,
     "pixel_histogram": data_prep.pixel_histogram,
     "seeded_shuffle": data_prep.seeded_shuffle,

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from digitspark.operators import model
 from digitspark.operators import progress as progress_ops
 from digitspark.operators import records
 from digitspark.operators.runs import run_options
-from digitspark.streaming import checkpoint_watch, examples_ingest, progress_streams
+from digitspark.plans import scoring, streams
+from digitspark.streaming import checkpoint_watch, classify_images, examples_ingest, progress_streams
 
 from .helpers import assert_same_rows
 
@@ -129,3 +131,32 @@ def test_final_windows_are_appended_once(spark, tables):
     assert len(keys) == len(set(keys))
     for r in final:
         assert latest[(r.run_id, r.window_start)] == r.batches
+
+
+def test_arriving_images_are_classified_once_with_the_first_model(spark, tables):
+    folder, parts = split_table(f"{tables}/digit_images.parquet", 4)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    net = model.initial_model(spark)
+    write_parts(parts[:2])
+    classify_images.run_classify_images(spark, folder, work, lambda: net, files_per_trigger=1)
+    write_parts(parts[2:])
+
+    def another():
+        raise AssertionError("a restarted job keeps its model")
+
+    got = classify_images.run_classify_images(spark, folder, work, another, files_per_trigger=1)
+    images = spark.read.parquet(f"{tables}/digit_images.parquet").dropDuplicates(["image_id"])
+    checked = records.validate_images(images)
+    valid = images.join(checked.where("valid").select("image_id"), "image_id").withColumn("model", F.lit(0))
+    expect = model.predictions(valid, {0: net}, ["image_id", "image_set", "record_no"]).drop("probability")
+    assert_same_rows(got.collect(), expect.collect())
+    rejected = spark.read.parquet(f"{work}/quarantine")
+    assert_same_rows(rejected.select("image_id", "reason").collect(), checked.where("not valid").select("image_id", "reason").collect())
+
+
+def test_stream_and_batch_predict_the_same(spark, sf001):
+    got = streams.stream_classify_images(spark, sf001).select("image_set", "record_no", "image_id", "prediction")
+    scored = scoring.score_images(spark, sf001).select("image_set", "record_no", "prediction")
+    examples = records.build_examples(*(spark.read.parquet(f"{sf001}/digit_{t}.parquet") for t in ("images", "labels")), with_pixels=False)
+    both = examples.select("image_id", "image_set", "record_no").join(scored, ["image_set", "record_no"])
+    assert both.count() == both.join(got, ["image_set", "record_no", "image_id", "prediction"]).count() > 0
