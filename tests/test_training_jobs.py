@@ -26,6 +26,11 @@ def picture(k, digit):
     return bytes(pixels.astype(np.uint8))
 
 
+def digit(k):
+    """The digit of a set's k-th image, which its fold does not give away."""
+    return k // 5 % 10
+
+
 def argv(url, **options):
     return " ".join([f"--data_url {url}", *(f"--{k} {v}" for k, v in options.items())])
 
@@ -33,7 +38,7 @@ def argv(url, **options):
 RUNS = [
     (1, argv(A, lr=0.2, num_epochs=3), [16]),
     (2, argv(A, lr=0.2, num_epochs=1), [16]),
-    (3, argv(A, lr=1e9, num_epochs=2), None),  # diverges
+    (3, argv(A, lr="1e200", num_epochs=2), None),  # diverges
     (4, argv(A, num_classes=5), None),  # has no output for the digits from 5
     (5, argv(B, num_epochs=2, model_prefix="s3://lab/work/five"), [8, 8]),
     (6, argv(C), None),  # more images than labels
@@ -51,8 +56,8 @@ def tables(spark, tmp_path_factory):
     images, labels = [], []
     for image_set, first, n in ((A, 0, 400), (B, 1000, 300), (C, 2000, 200)):
         for k in range(n):
-            images.append((first + k, image_set, k, 28, 28, picture(first + k, k % 10), START))
-            labels.append((first + k, image_set, k, k % 10, START))
+            images.append((first + k, image_set, k, 28, 28, picture(first + k, digit(k)), START))
+            labels.append((first + k, image_set, k, digit(k), START))
     labels.pop()
     images[407] = (*images[407][:5], images[7][5], START)
     labels[7] = (7, A, 7, 2, START)
@@ -157,10 +162,10 @@ def test_every_submitted_run_is_launched(spark, tables):
 
 
 def test_label_review_finds_wrong_and_missing_labels(spark, tables):
-    got = {(r["image_set"], r["record_no"]): r for r in training.label_review(spark, tables, epochs=40).collect()}
-    assert (got[A, 7]["label"], got[A, 7]["prediction"]) == (2, 7) and got[A, 7]["label_probability"] < got[A, 7]["confidence"]
-    for key, digit in (((A, 8), 8), ((C, 199), 9)):
-        assert (got[key]["label"], got[key]["label_probability"], got[key]["prediction"]) == (None, None, digit)
+    got = {(r["image_set"], r["record_no"]): r for r in training.label_review(spark, tables, epochs=8).collect()}
+    assert (got[A, 7]["label"], got[A, 7]["prediction"]) == (2, 1) and got[A, 7]["label_probability"] < got[A, 7]["confidence"]
+    for key, shown in (((A, 8), 1), ((C, 199), 9)):
+        assert (got[key]["label"], got[key]["label_probability"], got[key]["prediction"]) == (None, None, shown)
     assert len(got) < 20
 
 
