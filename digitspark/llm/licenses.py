@@ -84,7 +84,7 @@ def _grams(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarr
 
 
 def named_licenses(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, the hash of its text, n_words, and places, first and last position and labels of the phrases."""
+    """Per row: doc_id, the hash of id and text (``copy``), n_words, and places, first and last position and labels of the phrases."""
 
     def find(batches):
         phrases = [(_word_hashes(pa.array([p]))[0], label) for p, label in PHRASES.items()]
@@ -112,7 +112,7 @@ def named_licenses(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, copy long, n_words long, n_base long, first_word long, last_word long, base array<string>"
-    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(find, schema)
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("copy"), "text").mapInArrow(find, schema)
 
 
 def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
@@ -127,7 +127,7 @@ def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> Dat
 def candidate_spans(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Spans of words with ``MIN_COVER`` of a template's 4-grams: copy, template, first_word and last_word.
 
-    ``texts`` holds each text with its 64-bit hash, ``copy``.
+    ``texts`` holds each text with a number of its own, ``copy``, which repeated rows share.
     """
 
     def roll(batches):
@@ -193,7 +193,7 @@ def scan(docs: DataFrame) -> DataFrame:
     score is 1 where a license is named, else the likeness of the best notice. A null text has no words.
     """
     ship_package(docs.sparkSession)
-    texts = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), "text")
+    texts = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("copy"), "text")
     notices = notice_spans(texts).groupBy("copy").agg(F.collect_set("label").alias("own"), F.max("likeness").alias("likeness"))
     joined = named_licenses(docs).join(notices, "copy", "left")
     own = F.coalesce("own", F.array().cast("array<string>"))

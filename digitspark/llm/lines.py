@@ -125,8 +125,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     groups = components(similar_lines(docs, sketched)).withColumnRenamed("node", "line")
     lines = sketched.select("doc_id", "place", "line").join(groups, "line", "left")
     lines = lines.select("doc_id", "place", F.coalesce("component", "line").alias("component"))
-    first = lines.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    again = lines.join(first, "component").where(F.struct("doc_id", "place") != F.col("_first"))
+    # Taking the first ones away by their place spares a join in which a very common line would meet itself.
+    first = lines.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("_first")).select("_first.*")
+    again = lines.join(first, ["doc_id", "place"], "left_anti")
     return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
