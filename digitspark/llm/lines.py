@@ -123,11 +123,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, places): the lines of each document that repeat an earlier one, by document id and place."""
     sketched = saved(sketch_lines(docs.where("doc_id is not null")), "sketches")
     groups = components(similar_lines(docs, sketched)).withColumnRenamed("node", "line")
-    lines = sketched.select("doc_id", "place", "line").join(groups, "line", "left")
-    lines = lines.select("doc_id", "place", F.coalesce("component", "line").alias("component"))
-    # Taking the first ones away by their place spares a join in which a very common line would meet itself.
-    first = lines.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("_first")).select("_first.*")
-    again = lines.join(first, ["doc_id", "place"], "left_anti")
+    # Each line's first place, then each component's: a very common line meets itself in no join.
+    first = sketched.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")).join(groups, "line", "left")
+    first = first.groupBy(F.coalesce("component", "line")).agg(F.min("first").alias("first")).select("first.*")
+    again = sketched.select("doc_id", "place").join(first, ["doc_id", "place"], "left_anti")
     return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
