@@ -82,8 +82,9 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in chunks(batches):
             flat, offsets = flat_bytes(batch.column("text"))
             starts, ends, _ = word_bounds(flat, offsets, b"\n")
-            lines = [flat[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-            yield pa.record_batch({"line": span_hashes(flat, starts, ends).view(np.int64), "bytes": pa.array(lines, pa.binary())})
+            hashes, first = np.unique(span_hashes(flat, starts, ends), return_index=True)  # a very common line leaves once
+            lines = [flat[a:b].tobytes() for a, b in zip(starts[first], ends[first], strict=True)]
+            yield pa.record_batch({"line": hashes.view(np.int64), "bytes": pa.array(lines, pa.binary())})
 
     lines = docs.select("text").mapInArrow(cut, "line long, bytes binary")
     return lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("bytes").alias("bytes"))
