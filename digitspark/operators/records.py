@@ -108,22 +108,13 @@ def build_examples(
 def rejected_labels(
     images: DataFrame, labels: DataFrame, latest: DataFrame | None = None, current: DataFrame | None = None
 ) -> DataFrame:
-    """Current labels that are out of range or have no valid image, with the reason."""
-    imgs = (latest if latest is not None else latest_valid_images(images, with_pixels=False)).select(
-        *KEY, F.lit(True).alias("_has_image")
-    )
+    """Labels that are out of range, corrected since or not, and current ones without a valid image, with the reason."""
+    imgs = (latest if latest is not None else latest_valid_images(images, with_pixels=False)).select(*KEY)
     cur = current if current is not None else current_labels(labels)
-    return (
-        cur.join(imgs, KEY, "left")
-        .withColumn(
-            "reason",
-            F.when(~label_in_range(F.col("label")), F.lit("out_of_range")).when(
-                F.col("_has_image").isNull(), F.lit("no_valid_image")
-            ),
-        )
-        .where(F.col("reason").isNotNull())
-        .select(*KEY, "label_id", "label", "ingested_at", "reason")
-    )
+    columns = [*KEY, "label_id", "label", "ingested_at"]
+    bad = labels.where(~label_in_range(F.col("label"))).dropDuplicates(["label_id"]).select(*columns, F.lit("out_of_range").alias("reason"))
+    alone = cur.where(label_in_range(F.col("label"))).join(imgs, KEY, "left_anti").select(*columns, F.lit("no_valid_image").alias("reason"))
+    return bad.unionByName(alone)
 
 
 def validate_labels(labels: DataFrame, images: DataFrame) -> DataFrame:

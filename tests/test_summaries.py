@@ -207,3 +207,15 @@ def test_jobs_match_plain_reading_of_the_tables(spark, data_root, scale):
         assert report[f].valid == sum(1 for v in mine.values() if v[2] is None)
         assert report[f].cr_lines == sum(1 for lid in mine if lines[lid].line.endswith("\r"))
         assert report[f].bom == any(lines[lid].line.startswith("\ufeff") for lid in mine if lines[lid].line_no == 0)
+
+
+def test_normalisation_of_whole_columns():
+    # Deliberately odd strings: nulls, separate accents after a border, and the separator itself.
+    import unicodedata
+
+    import pyarrow as pa
+
+    from digitspark.functions.text import nfkc
+
+    for strings in ([], [None], ["e", "\u0301x", "ﬁ", None, "", "ＡＢ　１", "Å"], ["a\0é", "e\u0301"]):
+        assert nfkc(pa.array(strings, pa.string())).to_pylist() == [s and unicodedata.normalize("NFKC", s) for s in strings]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from digitspark import runtime
-from digitspark.operators import model, network, training as engine
+from digitspark.operators import model, network, records, training as engine
 from digitspark.plans import data_prep, training
 from digitspark.sources import checkpoint_store, idx
 from digitspark.sources.idx_writer import write_files
@@ -217,3 +217,11 @@ def test_writing_labels_out_of_a_byte_fails_and_leaves_no_parts(spark, tmp_path)
     with pytest.raises(Exception, match="between 0 and 255"):
         write_files(rows, str(tmp_path), "labels")
     assert idx.read_labels(spark, str(tmp_path)).count() == 0
+
+
+def test_bad_labels_are_quarantined_even_if_corrected(spark):
+    images = spark.createDataFrame([(1, "s", 0, 28, 28, bytes(784), START)], "image_id long, image_set string, record_no long, height int, width int, pixels binary, ingested_at timestamp")
+    later = START + datetime.timedelta(days=1)
+    labels = spark.createDataFrame([(1, "s", 0, 99, START), (1, "s", 0, 99, START), (2, "s", 0, 4, later), (3, "s", 1, 5, START)], "label_id long, image_set string, record_no long, label int, ingested_at timestamp")
+    got = {(r["label_id"], r["reason"]) for r in records.rejected_labels(images, labels).collect()}
+    assert got == {(1, "out_of_range"), (3, "no_valid_image")}
