@@ -14,6 +14,9 @@ from digitspark.plans.data_prep import MAIN_SET, examples_frame
 from digitspark.sources.tables import read_table
 
 
+# Runs whose parameters are checked at once when looking for a usable checkpoint.
+CANDIDATE_RUNS = 16
+
 # ---------------------------------------------------------------- model choice
 
 
@@ -29,13 +32,35 @@ def usable_epochs(spark: SparkSession, tables_dir: str, run_id: int) -> list[tup
 
 
 def default_run(spark: SparkSession, tables_dir: str, most_checkpoints: bool = False, n: int = 1) -> list[int]:
-    """Runs with a usable checkpoint: the smallest run ids, or the run with most usable checkpoints."""
-    latest = checkpoints.latest_usable(*_ckpt_tables(spark, tables_dir))
-    order = [F.col("n_usable").desc(), F.col("run_id")] if most_checkpoints else [F.col("run_id")]
-    rows = latest.orderBy(*order).limit(n).collect()
-    if not rows:
+    """Runs with a usable checkpoint: the ``n`` smallest run ids, or the run with most usable checkpoints.
+
+    Candidates come from the small table of file records, ``CANDIDATE_RUNS`` at a time; only their parameters are read.
+    """
+    params, files = _ckpt_tables(spark, tables_dir)
+    committed = checkpoints.latest_file_rows(files.where("rank = 0")).where("committed").groupBy("run_id").agg(F.count(F.lit(1)).alias("most"))
+    rank = F.struct((-F.col("most") if most_checkpoints else F.lit(0).cast("bigint")).alias("a"), F.col("run_id").alias("b"))
+    found: list = []
+    after = None
+    while True:
+        left = committed if after is None else committed.where(rank > F.struct(F.lit(after[0]).cast("bigint").alias("a"), F.lit(after[1]).cast("bigint").alias("b")))
+        page = left.orderBy(rank).limit(CANDIDATE_RUNS).collect()
+        if page:
+            own = F.col("run_id").isin([r["run_id"] for r in page])
+            found += checkpoints.latest_usable(params.where(own), files.where(own)).select("run_id", "n_usable").collect()
+        last = len(page) < CANDIDATE_RUNS
+        if most_checkpoints:
+            # A run has no more usable checkpoints than committed files, and candidates come by falling numbers of those.
+            best = sorted(found, key=lambda r: (-r["n_usable"], r["run_id"]))[:n]
+            last = last or (len(best) == n and page[-1]["most"] < best[-1]["n_usable"])
+        else:
+            best = sorted(found, key=lambda r: r["run_id"])[:n]
+            last = last or len(best) == n
+        if last:
+            break
+        after = (-page[-1]["most"] if most_checkpoints else 0, page[-1]["run_id"])
+    if not best:
         raise ValueError("no run has a usable checkpoint")
-    return [r["run_id"] for r in rows]
+    return [r["run_id"] for r in best]
 
 
 def load_checkpoint(spark: SparkSession, tables_dir: str, run_id: int, epoch: int | None = None) -> network.Network:

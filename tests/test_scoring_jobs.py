@@ -131,3 +131,21 @@ def test_checkpoint_leaderboard_scores_each_run_on_its_own_set(spark, sf001, tru
     assert rows[0].image_set == image_set and rows[0].rank == 1
     assert rows[0].n == int(sel.sum()) and rows[0].n_correct == int(ok[sel].sum())
     assert rows[0].mean_loss == pytest.approx(truth["loss"][sel].mean(), rel=1e-9)
+
+
+def test_default_run_reads_candidates_by_pages(spark, tmp_path, monkeypatch):
+    # Made-up checkpoints of one parameter: (run, epoch, value); a NaN makes one unusable.
+    import datetime
+
+    from digitspark.plans import scoring
+
+    nan, day = float("nan"), datetime.datetime(2026, 3, 1)
+    saved = [(1, 1, nan), (1, 2, nan), (1, 3, nan), (2, 1, nan), (3, 1, 1.0), (4, 1, 1.0), (4, 2, 1.0), (5, 1, 1.0), (5, 2, 1.0), (5, 3, nan), (6, 1, 1.0)]
+    spark.createDataFrame([(r, e, 0, 1, 0, 0, v) for r, e, v in saved], "run_id long, epoch int, rank int, layer int, out_idx int, in_idx int, value double").write.parquet(f"{tmp_path}/param_checkpoints.parquet")
+    files = [(k, r, e, 0, "p", day, True, 1) for k, (r, e, _) in enumerate(saved)]
+    spark.createDataFrame(files, "file_id long, run_id long, epoch int, rank int, path string, written_at timestamp, committed boolean, n_params long").write.parquet(f"{tmp_path}/checkpoint_files.parquet")
+    for size in (1, 2, 16):
+        monkeypatch.setattr(scoring, "CANDIDATE_RUNS", size)
+        assert scoring.default_run(spark, str(tmp_path)) == [3]
+        assert scoring.default_run(spark, str(tmp_path), n=3) == [3, 4, 5]
+        assert scoring.default_run(spark, str(tmp_path), most_checkpoints=True) == [4]
