@@ -4,6 +4,8 @@ Every text node belongs to the path of tags from the root to its leaf. Content
 paths hold much text with punctuation per node; menus, footers and notices
 hold little. Both ratios are aggregated per path, smoothed along the page,
 fused into one score per node, and cut at a threshold that the page itself sets.
+Names of elements and their attributes weigh this score: they decide where the
+ratios are close, and every part of the page that reaches the threshold is kept.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitspark.llm.flat_text import chunks
+from digitspark.llm.graph import unused_name
 from digitspark.runtime import ship_package
 from digitspark.sources.tables import read_table
 
@@ -31,12 +34,16 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote details div dl fie
              "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
 
 # Words in class, id and role attributes that name parts outside the article.
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|"
-    r"nav(bar|igation)?|menus?|breadcrumbs?|sidebars?|side|widgets?|footers?|masthead|topbar|toolbar|comments?|disqus|replies|respond|discussion|"
-    r"share|sharing|social|related|recommended|newsletter|subscri(be|ption)|signup|login|search|pagination|pager|tags|copyright|disclaimer)(?![a-z])"
+ASIDE = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|"
+    r"nav(?:bar|igation)?|menus?|breadcrumbs?|sidebars?|side|widgets?|footers?|masthead|topbar|toolbar|"
+    r"share|sharing|social|newsletter|subscri(?:be|ption)|signup|login|search|pagination|pager|tags|copyright|disclaimer)"
 )
-OTHER_ARTICLES = re.compile(r"(?<![a-z])(comments?|repl(y|ies)|related|recommended|teasers?|promos?|sponsored|ads?)(?![a-z])")
+LAYOUT = r"(?:site|page|main|top|bottom|left|right|box|bar|slot|unit|area|block|section|wrap(?:per)?|container|inner|list|items?|form|buttons?|links?|icons?|text)"
+ASIDE_WORD = re.compile(rf"(?<![a-z]){ASIDE}(?![a-z])")
+ASIDE_NAME = re.compile(rf"(?<!\S)(?:{LAYOUT}-)*{ASIDE}(?:-(?:{ASIDE}|{LAYOUT}))*(?!\S)")
+OTHER_TEXTS = re.compile(r"(?<![a-z])(comments?|disqus|repl(y|ies)|respond|discussion|related|recommended|teasers?)(?![a-z])")
+OTHER_ARTICLES = re.compile(rf"{OTHER_TEXTS.pattern}|(?<!\S)(ads?|adverts?|promos?|sponsored)(?!\S)")
 ASIDE_ROLES = re.compile(r"navigation|banner|contentinfo|complementary|search|alert|dialog|menu|form")
 TOKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<!--.*?(?:-->|\Z)|<[!?/a-zA-Z][^>]*+>", re.S)
 NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
@@ -46,8 +53,15 @@ SPACE = re.compile(r"\s+")
 # How much more a path counts inside an <article> or <main> element, and less outside, on pages that have one.
 ARTICLE_WEIGHT = 16.0
 
-# How much text counts in forms and in elements named as something else, when the part that holds the article is sought.
-FORM_WEIGHT, NAMED_WEIGHT, OTHER_WEIGHT = 0.5, 0.25, 1 / 16
+# How much a path counts in forms, in elements with a name such as "alert-levels" that only contains a word for
+# something else, and in elements named as something else altogether.
+FORM_WEIGHT, HINTED_WEIGHT, NAMED_WEIGHT = 1 / 64, 1 / 32, 1 / 256
+
+# Part of the page's mean score that a path must reach.
+THRESHOLD = 0.25
+
+# Elements that hold running text: a short one between two kept blocks belongs to them.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 
 
 def _weight(tag: str, attributes: str, in_article: bool) -> float:
@@ -57,25 +71,31 @@ def _weight(tag: str, attributes: str, in_article: bool) -> float:
     weight = FORM_WEIGHT if tag in ("form", "fieldset") else 1.0
     if not attributes or tag in ("html", "body"):
         return weight
-    names = OTHER_ARTICLES if tag in ("article", "main") else ASIDE_NAMES
     for name, value in NAMES.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
+        name, value = name.lower(), value.strip("\"'").lower().replace("_", "-")
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return 0.0
-        if name == "role" and ASIDE_ROLES.fullmatch(value) or name in ("class", "id") and names.search(value.replace("_", "-")):
-            weight = min(weight, OTHER_WEIGHT if OTHER_ARTICLES.search(value.replace("_", "-")) else NAMED_WEIGHT)
+        if name == "role":
+            named, hinted = ASIDE_ROLES.fullmatch(value), None
+        elif name not in ("class", "id"):
+            continue
+        elif tag in ("article", "main"):
+            named, hinted = OTHER_ARTICLES.search(value), None
+        else:
+            named, hinted = OTHER_TEXTS.search(value) or ASIDE_NAME.search(value), ASIDE_WORD.search(value)
+        weight = min(weight, NAMED_WEIGHT if named else HINTED_WEIGHT if hinted else 1.0)
     return weight
 
 
 class Element(NamedTuple):
     """An open element with what holds for the text inside it.
 
-    ``part`` lists where the forms and named elements around it start, ``weight`` is the product of their weights.
+    ``part`` is where the innermost form or named element around it starts, ``weight`` the product of the weights of all of them.
     """
 
     tag: str
     path: str
-    part: tuple[int, ...]
+    part: int
     weight: float
     in_article: bool
     in_link: bool
@@ -92,7 +112,7 @@ class Block(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, white space and character references resolved."""
     blocks: list[Block] = []
-    top = Element("", "", (), 1.0, False, False)
+    top = Element("", "", 0, 1.0, False, False)
     stack = [top]
     parts: list[str] = []
     linked = at = 0
@@ -137,9 +157,9 @@ def text_blocks(html: str) -> list[Block]:
                 end_block()
                 while len(stack) > 1 and tag not in INLINE and (stack[-1].tag in INLINE or tag in CLOSED_BY.get(stack[-1].tag, ())):
                     stack.pop()
-                path = f"{stack[-1].path}/{tag}"
+                path = f"{stack[-1].path}/{tag}{attributes if weight < 1 else ''}"
             around = stack[-1]
-            part = (*around.part, at) if weight < 1 else around.part
+            part = at if weight < 1 else around.part
             top = Element(tag, path, part, around.weight * weight, around.in_article or tag in ("article", "main"), around.in_link or tag == "a")
             stack.append(top)
     parts.append(html[at:])
@@ -147,58 +167,76 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def smooth(values: np.ndarray) -> np.ndarray:
-    """Average over each value and its neighbours with weights 1, 2, 1."""
-    padded = np.pad(values, 1, mode="edge")
-    return (padded[:-2] + 2 * values + padded[2:]) / 4
-
-
-def article_part(blocks: list[Block]) -> list[Block]:
-    """The blocks of the part with the most text by weight, and of those around it; other forms and named elements are left out."""
-    sizes: dict[tuple[int, ...], float] = {(): 0.0}
-    for text, linked, element in blocks:
-        size = max(0, len(text) - 2 * linked) * element.weight * (ARTICLE_WEIGHT if element.in_article else 1)
-        sizes[element.part] = sizes.get(element.part, 0.0) + size
-    most = max(sizes, key=sizes.__getitem__)
-    return [b for b in blocks if b.element.part == most[: len(b.element.part)]]
+def smooth(values: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Average over each value and its neighbours of the same part with weights 1, 2, 1; the value itself stands in for others."""
+    same = parts[1:] == parts[:-1]
+    before, after = values.copy(), values.copy()
+    before[1:][same] = values[:-1][same]
+    after[:-1][same] = values[1:][same]
+    return (before + 2 * values + after) / 4
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks joined by newlines, empty if there is none."""
-    blocks = article_part([b for b in text_blocks(html) if b.element.weight])
-    if not blocks:
-        return ""
+def path_ratios(blocks: list[Block]) -> np.ndarray:
+    """One score per block from the length and punctuation per node of its path; blocks that are mostly links add nothing to it."""
     paths: dict[str, list[int]] = {}
     for text, linked, element in blocks:
         total = paths.setdefault(element.path, [0, 0, 0])
         total[0] += 1
-        if linked < len(text) / 2:
+        if 2 * linked < len(text):
             total[1] += len(text)
             total[2] += len(PUNCTUATION.findall(text))
     nodes, chars, marks = np.array([paths[b.element.path] for b in blocks], float).T
-    score = np.sqrt(smooth(chars / nodes) * (1 + smooth(marks / nodes))) * (chars > 0)
-    threshold = 0.25 * np.average(score, weights=[len(b.text) for b in blocks])
+    parts = np.array([b.element.part for b in blocks])
+    own = np.sqrt(chars / nodes * (1 + marks / nodes))
+    smoothed = np.sqrt(smooth(chars / nodes, parts) * (1 + smooth(marks / nodes, parts))) * (chars > 0)
+    # A heading gains from the text around it, a line of its own such as a contact address does not.
+    running = np.array([b.element.tag in TEXT_TAGS or b.element.tag in INLINE for b in blocks])
+    return np.where(running, smoothed, np.minimum(own, smoothed))
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks joined by newlines, empty if there is none."""
+    blocks = [b for b in text_blocks(html) if b.element.weight]
+    if not blocks:
+        return ""
+    ratios = path_ratios(blocks)
+    weights = np.array([b.element.weight for b in blocks])
     in_article = np.array([b.element.in_article for b in blocks])
-    score *= np.array([2 * b.linked < len(b.text) for b in blocks]) | in_article
-    if in_article.any():
-        score *= np.where(in_article, ARTICLE_WEIGHT, 1 / ARTICLE_WEIGHT)
-    return "\n".join(b.text for b, value in zip(blocks, score, strict=True) if value >= threshold and value > 0)
+    places = np.where(in_article, ARTICLE_WEIGHT, 1 / ARTICLE_WEIGHT) if in_article.any() else np.ones(len(blocks))
+    sizes = np.array([max(0, len(b.text) - 2 * b.linked) for b in blocks]) * np.sqrt(weights) * places
+    if not sizes.any():
+        return ""
+    # A form or named element around the whole article speaks against none of its parts: the middle weight of all text counts as 1.
+    order = np.argsort(weights)
+    middle = np.searchsorted(np.cumsum(sizes[order]), sizes.sum() / 2)
+    weights = np.minimum(1, weights / weights[order[middle]])
+    unlinked = np.array([2 * b.linked < len(b.text) for b in blocks])
+    kept = (ratios * weights * places >= THRESHOLD * np.average(ratios, weights=sizes)) & (ratios > 0) & (unlinked | in_article)
+    if kept.any():
+        first, last = np.flatnonzero(kept)[[0, -1]]
+        running = np.array([b.element.tag in TEXT_TAGS for b in blocks]) & unlinked & (weights >= weights[kept].min()) & (places >= places[kept].min())
+        kept[first:last] |= running[first:last]
+    return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 
 def extract(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Add text and n_chars to each row from its whole html (null or without article: empty text)."""
+    """Add text and n_chars to each row from its whole html, in place of columns of these names.
+
+    Null html and pages without an article get an empty text; repeated rows each get theirs.
+    """
     ship_package(pages.sparkSession)
 
-    keep = [c for c in pages.columns if c not in (html_column, "text", "n_chars")]
-    source = pages.select(*keep, F.col(html_column).alias("_html"))
+    keep = [c for c in pages.columns if c.lower() not in (html_column.lower(), "text", "n_chars")]
+    html = unused_name(pages, "html")
+    source = pages.select(*[F.col(f"`{c}`") for c in keep], F.col(html_column).alias(html))
 
     def parse(batches):
-        for batch in chunks(batches, "_html"):
-            texts = [main_text(html) if html else "" for html in batch.column("_html").to_pylist()]
+        for batch in chunks(batches, html):
+            texts = [main_text(page) if page else "" for page in batch.column(html).to_pylist()]
             kept = {name: batch.column(name) for name in keep}
             yield pa.record_batch(kept | {"text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    schema = source.drop("_html").schema.add("text", "string").add("n_chars", "long")
+    schema = source.drop(html).schema.add("text", "string").add("n_chars", "long")
     return source.mapInArrow(parse, schema)
 
 

@@ -104,6 +104,40 @@ def test_article_inside_a_form_or_named_wrapper(wrapper, element):
     assert pages.main_text(page) == "Title\nOne, two, three, and a few more words."
 
 
+STORY = ("<p>The water rose over the lower road, and the crews closed it before noon, hours earlier than planned.</p>"
+         "<p>By evening, two more streets were under water, the town said, and the school stayed shut.</p>")
+STORY_TEXT = re.sub("</?p>", "", STORY.replace("</p><p>", "\n"))
+
+
+def test_path_ratios_find_articles_without_an_article_element():
+    comments = "<p>I saw it too, and it was bad, very bad, for the whole of the day.</p>" * 20
+    page = (f"<body><div><a href=/>Home</a> <a href=/n>News</a></div><div><h1>River</h1>{STORY}<ul><li>Red</li><li>Blue</li></ul>{STORY}</div>"
+            f"<div>Contact</div><div class=comment-list>{comments}</div></body>")
+    assert pages.main_text(page) == f"River\n{STORY_TEXT}\nRed\nBlue\n{STORY_TEXT}"
+
+
+def test_story_split_over_two_named_elements():
+    page = f"<body><div class=promo-article>{STORY}</div><div class=share-story>{STORY}</div><div>Contact</div></body>"
+    assert pages.main_text(page) == f"{STORY_TEXT}\n{STORY_TEXT}"
+
+
+def test_article_keeps_sections_but_not_menus_and_notices():
+    aside = ("<div class=menu><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></div><div class='share-buttons'>Share this</div>"
+             "<div class=newsletter-box><p>Sign up for our weekly letter, it is free.</p></div><form><p>Your name, please.</p></form>")
+    levels = "<section class='alert-levels'><h2>Levels</h2><p>At level two, the lower bridge closes, and all buses turn back.</p></section>"
+    comments = f"<section id=comments>{STORY * 9}</section>"
+    page = f"<body><article><h1>River</h1>{STORY}{levels}{aside}<ul><li>Red</li><li>Blue</li></ul><p>End.</p>{comments}</article></body>"
+    assert pages.main_text(page) == (f"River\n{STORY_TEXT}\nLevels\nAt level two, the lower bridge closes, and all buses turn back.\nRed\nBlue\nEnd.")
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, f"<article>{STORY}</article>", "a", "old"), (1, f"<article>{STORY}</article>", "a", "old"), (2, None, None, None), (3, "", "b", "old")]
+    made = spark.createDataFrame(rows, "page_id long, html string, `_html` string, text string")
+    got = pages.extract(made)
+    assert got.columns == ["page_id", "_html", "text", "n_chars"] and pages.extract(made.limit(0)).count() == 0
+    assert sorted(got.collect(), key=lambda r: r[0]) == [(1, "a", STORY_TEXT, len(STORY_TEXT))] * 2 + [(2, None, "", 0), (3, "b", "", 0)]
+
+
 def test_repeated_lines_go_once(spark):
     line = "this long notice is printed at the foot of every single page of the site"
     texts = [f"{prose(1, 12)}\n{line}", f"{line}!\n{prose(2, 12)}", f"{prose(3, 12)}\n\n{line}\nshort", line, *ODD]
