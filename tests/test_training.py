@@ -99,6 +99,17 @@ def test_sync_every_round_equals_large_batch_sgd(spark, examples, start):
     close(result.nets[0], net, rtol=1e-6)
 
 
+@pytest.mark.parametrize("sync_every", [None, 1])
+def test_jobs_do_not_grow_with_rounds(spark, examples, start, sync_every):
+    def jobs(epochs):
+        group = f"{sync_every}-{epochs}"
+        spark.sparkContext.setJobGroup(group, group)
+        fit(spark, examples, hidden=(8,), epochs=epochs, shards=2, sync_every=sync_every, start=start)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(4) == jobs(1)
+
+
 def test_resume_equals_uninterrupted(spark, examples, start):
     straight = fit(spark, examples, hidden=(8,), epochs=3, start=start)
     first = fit(spark, examples, hidden=(8,), epochs=1, start=start)
