@@ -151,6 +151,14 @@ def test_validation_curve_of_every_run(spark, tables):
     assert got[3, 2]["heldout_accuracy"] == 0
 
 
+def test_runs_of_equal_widths_ship_one_starting_point(spark, tables, monkeypatch):
+    # The four runs have 141,288 parameters; their three different networks 128,558.
+    monkeypatch.setattr(model, "MAX_MODEL_PARAMS", 130_000)
+    calls, train = [], training.train
+    monkeypatch.setattr(training, "train", lambda *a, **k: calls.append(1) or train(*a, **k))
+    assert training.train_runs_from_argv(spark, tables).where("status = 'trained'").count() == 4 and len(calls) == 1
+
+
 def test_every_submitted_run_is_launched(spark, tables):
     got = {r["run_id"]: r for r in training.train_runs_from_argv(spark, tables).collect()}
     states = {k: r["status"] for k, r in got.items()}
