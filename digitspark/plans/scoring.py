@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from digitspark import runtime
 from digitspark.functions.columns import md5_key, relu_strict, safe_ratio, softmax, wilson_interval
 from digitspark.operators import batching, checkpoints, metrics, model, network
 from digitspark.operators.ordering import value_ranks
 from digitspark.operators.runs import run_options
+from digitspark.operators.training import SavedNetworks
 from digitspark.plans.data_prep import MAIN_SET, examples_frame
+from digitspark.sources import checkpoint_store
 from digitspark.sources.tables import read_table
 
 
@@ -269,36 +272,25 @@ def run_agreement(spark: SparkSession, tables_dir: str, run_a: int | None = None
 def checkpoint_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's latest usable checkpoint scored on the examples of its own image set.
 
-    Runs are ranked by that accuracy (ties share a rank). Models are loaded and
-    shipped in waves whose total size fits the model size limit; within a wave
-    each example is read once and scored by the models of all runs on its set.
+    Runs are ranked by that accuracy (ties share a rank). The chosen models are written as files that
+    tasks read, so that the driver holds none; each example is read once and scored by the models of all runs on its set.
     """
     params, files = _ckpt_tables(spark, tables_dir)
-    latest = {r["run_id"]: (r["epoch"], r["n_params"]) for r in checkpoints.latest_usable(params, files).collect()}
-    opts = run_options(read_table(spark, tables_dir, "train_runs")).select("run_id", "image_set")
-    examples = examples_frame(spark, tables_dir)
-    parts = []
-    for wave in model.model_waves({k: v[1] for k, v in latest.items()}):
-        pairs = spark.createDataFrame([(k, latest[k][0]) for k in wave], "run_id BIGINT, epoch INT")
-        pdf = (
-            params.where(F.col("rank") == 0)
-            .join(F.broadcast(pairs), ["run_id", "epoch"])
-            .select("run_id", "layer", "out_idx", "in_idx", "value")
-            .toPandas()
-        )
-        models = {int(k): network.from_frame(g) for k, g in pdf.groupby("run_id")}
-        own = opts.where(F.col("run_id").isin(wave)).groupBy("image_set").agg(F.collect_list("run_id").alias("_runs")).collect()
-        streams = spark.createDataFrame([(r["image_set"], i) for i, r in enumerate(own)], "image_set STRING, stream INT")
-        shared = {i: {k: models[k] for k in r["_runs"]} for i, r in enumerate(own)}
-        parts.append(model.keyed_model_totals(examples.join(streams, "image_set"), shared))
-    if not parts:
+    latest = {r["run_id"]: r["epoch"] for r in checkpoints.latest_usable(params, files).collect()}
+    if not latest:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
-    totals = parts[0]
-    for p in parts[1:]:
-        totals = totals.unionByName(p)
-    epochs = spark.createDataFrame([(k, v[0]) for k, v in latest.items()], "model BIGINT, epoch INT")
+    opts = run_options(read_table(spark, tables_dir, "train_runs")).select("run_id", "image_set")
+    epochs = spark.createDataFrame(list(latest.items()), "run_id BIGINT, epoch INT")
+    root = runtime.new_work_dir(spark, "latest-models")
+    chosen = params.where(F.col("rank") == 0).join(F.broadcast(epochs), ["run_id", "epoch"])
+    checkpoint_store.write_checkpoints(chosen, root, list(latest.items()))
+    own = opts.join(F.broadcast(epochs), "run_id").groupBy("image_set").agg(F.collect_list("run_id").alias("_runs")).collect()
+    streams = spark.createDataFrame([(r["image_set"], i) for i, r in enumerate(own)], "image_set STRING, stream INT")
+    shared = {i: SavedNetworks(root, {k: latest[k] for k in r["_runs"]}) for i, r in enumerate(own)}
+    scores = model.keyed_model_totals(examples_frame(spark, tables_dir).join(streams, "image_set"), shared)
+    totals = spark.createDataFrame(scores.collect(), scores.schema)  # one row per run
     scored = (
-        totals.join(epochs, "model")
+        totals.join(epochs.withColumnRenamed("run_id", "model"), "model")
         .join(opts.withColumnRenamed("run_id", "model"), "model", "left")
         .select(
             F.col("model").alias("run_id"),
