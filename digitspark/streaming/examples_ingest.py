@@ -1,10 +1,10 @@
 """Incremental build of the clean examples table from image and label streams.
 
 Image and label records arrive as two file streams in any order. Both are
-tagged and unioned, then grouped by image record (image_set, record_no);
-``applyInPandasWithState`` keeps, per record, the latest valid image and the
+tagged and unioned, then grouped by image record (image_set, record_no). The
+aggregation keeps, per record, the latest valid image and the
 latest label delivery, and emits the record's example row whenever either
-changes (``present`` false when it has no valid image or its current label is
+arrives (``deleted`` when it has no valid image or its current label is
 out of range). The rows go to an upsert log, so the table after any number of
 stops and restarts is the last version of every record. Rejected images and
 out-of-range labels are appended to quarantine tables by a second query.
@@ -12,13 +12,8 @@ out-of-range labels are appended to quarantine tables by a second query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from digitspark import runtime
 from digitspark.functions.columns import image_checks, is_valid_image
@@ -29,57 +24,21 @@ IMAGES_SCHEMA = (
 )
 LABELS_SCHEMA = "label_id BIGINT, image_set STRING, record_no BIGINT, label INT, ingested_at TIMESTAMP"
 
-OUTPUT = StructType(
-    [
-        StructField("image_set", StringType()),
-        StructField("record_no", LongType()),
-        StructField("image_id", LongType()),
-        StructField("pixels", BinaryType()),
-        StructField("label", IntegerType()),
-        StructField("deleted", BooleanType()),
-    ]
-)
-STATE = StructType(
-    [
-        StructField("img_at", LongType()),
-        StructField("image_id", LongType()),
-        StructField("pixels", BinaryType()),
-        StructField("lab_at", LongType()),
-        StructField("label_id", LongType()),
-        StructField("label", IntegerType()),
-    ]
-)
-
 
-def _later(at_a, id_a, at_b, id_b) -> bool:
-    """Is (at_a, id_a) later than (at_b, id_b)? Missing values are earliest."""
-    if at_b is None:
-        return True
-    return (at_a, id_a) > (at_b, id_b)
-
-
-def _update_record(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    img_at = image_id = pixels = lab_at = label_id = label = None
-    if state.exists:
-        img_at, image_id, pixels, lab_at, label_id, label = state.get
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "image":
-                if row.valid and _later(row.at, row.id, img_at, image_id):
-                    img_at, image_id, pixels = int(row.at), int(row.id), bytes(row.pixels)
-            elif _later(row.at, row.id, lab_at, label_id):
-                lab_at, label_id, label = int(row.at), int(row.id), int(row.label)
-    state.update((img_at, image_id, pixels, lab_at, label_id, label))
-    present = image_id is not None and label is not None and 0 <= label <= 9
-    yield pd.DataFrame(
-        {
-            "image_set": [key[0]],
-            "record_no": [key[1]],
-            "image_id": [image_id if present else None],
-            "pixels": [pixels if present else None],
-            "label": [label if present else None],
-            "deleted": [not present],
-        }
+def current_examples(tagged: DataFrame) -> DataFrame:
+    """Per image record, its latest valid image with its latest label; ``deleted`` where they make no example."""
+    is_image = F.col("kind") == "image"
+    latest = tagged.groupBy("image_set", "record_no").agg(
+        F.max(F.when(is_image & F.col("valid"), F.struct("at", "id", "pixels"))).alias("_image"),
+        F.max(F.when(~is_image, F.struct("at", "id", "label"))).alias("_label"),
+    )
+    present = F.col("_image").isNotNull() & F.coalesce(F.col("_label.label").between(0, 9), F.lit(False))
+    return latest.select(
+        "image_set", "record_no",
+        F.when(present, F.col("_image.id")).alias("image_id"),
+        F.when(present, F.col("_image.pixels")).alias("pixels"),
+        F.when(present, F.col("_label.label")).alias("label"),
+        (~present).alias("deleted"),
     )
 
 
@@ -122,9 +81,7 @@ def run_examples_ingest(
 
     images = stream(IMAGES_SCHEMA, images_path)
     labels = stream(LABELS_SCHEMA, labels_path)
-    merged = tagged_union(images, labels).groupBy("image_set", "record_no").applyInPandasWithState(
-        _update_record, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    merged = current_examples(tagged_union(images, labels))
     sink = UpsertLog(f"{work_dir}/examples", ["image_set", "record_no"], deleted_col="deleted")
     run_available(spark, sink.attach(merged.writeStream.outputMode("update")), f"{work_dir}/state")
 
