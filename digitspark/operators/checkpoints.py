@@ -14,6 +14,8 @@ from digitspark.functions.columns import is_finite
 
 CKPT = ["run_id", "epoch", "rank"]
 PARAM_KEY = ["layer", "out_idx", "in_idx"]
+# Parameters that one task compares, whatever the number of copies to compare.
+PART_ROWS = 1_000_000
 
 
 def checkpoint_name(prefix: Column, rank: Column, epoch: Column) -> Column:
@@ -188,10 +190,11 @@ def file_reconciliation(params: DataFrame, files: DataFrame, options: DataFrame)
 def worker_copies(params: DataFrame, workers: DataFrame) -> DataFrame:
     """The values of both tables, each parameter of a copy once; where both hold it, ``workers`` counts.
 
-    Rows are dealt by parameter, whatever the copy, so that comparing copies needs no further shuffle.
+    Rows are dealt by parameter, whatever the copy, so that comparing copies needs no further shuffle. The number of parts
+    grows with the rows: saved parameters compress so well that parts of a fixed size in bytes would hold too many for a task.
     """
     both = params.withColumn("_own", F.lit(0)).unionByName(workers.withColumn("_own", F.lit(1)))
-    dealt = both.repartition("run_id", "epoch", *PARAM_KEY)
+    dealt = both.repartition(-(-both.count() // PART_ROWS) or 1, "run_id", "epoch", *PARAM_KEY)
     return dealt.groupBy("run_id", "epoch", *PARAM_KEY, "rank").agg(F.max_by("value", "_own").alias("value"))
 
 
