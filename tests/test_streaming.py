@@ -160,3 +160,17 @@ def test_stream_and_batch_predict_the_same(spark, sf001):
     examples = records.build_examples(*(spark.read.parquet(f"{sf001}/digit_{t}.parquet") for t in ("images", "labels")), with_pixels=False)
     both = examples.select("image_id", "image_set", "record_no").join(scored, ["image_set", "record_no"])
     assert both.count() == both.join(got, ["image_set", "record_no", "image_id", "prediction"]).count() > 0
+
+
+def test_current_examples_follow_the_latest_image_and_label(spark):
+    import datetime
+
+    from digitspark.streaming import examples_ingest
+
+    # Invented deliveries: record 0 gets a newer label, record 1 ends with an invalid one, record 2 has no image.
+    day = [datetime.datetime(2026, 3, d) for d in (1, 2)]
+    images = spark.createDataFrame(
+        [(1, "s", 0, 28, 28, bytes(784), day[0]), (2, "s", 0, 28, 28, bytes(9), day[1]), (3, "s", 1, 28, 28, bytes(784), day[0])], examples_ingest.IMAGES_SCHEMA)
+    labels = spark.createDataFrame([(1, "s", 0, 4, day[1]), (2, "s", 0, 5, day[0]), (3, "s", 1, 1, day[0]), (4, "s", 1, 99, day[1]), (5, "s", 2, 3, day[0])], examples_ingest.LABELS_SCHEMA)
+    got = examples_ingest.current_examples(examples_ingest.tagged_union(images, labels)).drop("pixels").collect()
+    assert {tuple(r) for r in got} == {("s", 0, 1, 4, False), ("s", 1, None, None, True), ("s", 2, None, None, True)}
