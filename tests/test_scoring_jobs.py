@@ -133,6 +133,23 @@ def test_checkpoint_leaderboard_scores_each_run_on_its_own_set(spark, sf001, tru
     assert rows[0].mean_loss == pytest.approx(truth["loss"][sel].mean(), rel=1e-9)
 
 
+def test_leaderboard_builds_no_model_on_the_driver(spark, sf001, monkeypatch):
+    monkeypatch.setattr(scoring.network, "from_frame", None)
+    assert scoring.checkpoint_leaderboard(spark, sf001).count() == 1
+
+
+def test_compared_copies_are_dealt_by_number_of_rows(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from digitspark.operators import checkpoints
+
+    # Invented copies of 50 parameters by two workers.
+    rows = spark.range(100).selectExpr("1L run_id", "1 epoch", "int(id % 2) rank", "1 layer", "int(id div 2) out_idx", "-1 in_idx", "double(id) value")
+    monkeypatch.setattr(checkpoints, "PART_ROWS", 20, raising=False)
+    copies = checkpoints.worker_copies(rows, rows.limit(0))
+    assert copies.select(F.spark_partition_id()).distinct().count() > 2 and copies.count() == 100
+
+
 def test_default_run_reads_candidates_by_pages(spark, tmp_path, monkeypatch):
     # Made-up checkpoints of one parameter: (run, epoch, value); a NaN makes one unusable.
     import datetime
