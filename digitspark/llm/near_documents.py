@@ -26,7 +26,7 @@ GRAM = 5
 SIZE = 64  # elements of a signature
 MIN_SIMILARITY = 0.8
 LIKELY = 0.62  # estimated similarity from which a pair is compared exactly: three standard errors below
-FEW = 48  # signature values of its own under which a set's estimates scatter too much to rule a pair out
+FEW = 48  # signature values of its own under which a set's estimates scatter too much: two of them are compared by their sizes
 TARGET_RECALL = 0.99
 SMALL = 32  # members of a bucket that is split no further
 DENSE = 0.6  # part of its parent from which a bucket is split no further: members that share so much are mostly alike
@@ -64,15 +64,20 @@ def gram_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
+    """(doc_id, grams, signature): a hash of the whole set, and its signature, followed by the set's size where that is small."""
+
     def sketch(batches):
         for batch in chunks(batches):
             grams, edges = gram_hashes(batch.column("text"))
             some = np.flatnonzero(np.diff(edges))
             table = signatures(grams, edges, SIZE)[some]
+            sizes = np.zeros((len(some), 1), np.uint32)
+            for k in np.flatnonzero(own_values(table).sum(1) < FEW):
+                sizes[k] = len(np.unique(grams[edges[some[k]] : edges[some[k] + 1]]))
             whole = np.add.reduceat(grams, edges[some]) if len(some) else grams[:0]
             yield pa.record_batch({
                 "doc_id": batch.column(0).take(pa.array(some)), "grams": mix(whole).view(np.int64),
-                "signature": pa.array([row.tobytes() for row in table], pa.binary())})
+                "signature": pa.array([row.tobytes() for row in np.hstack([table, sizes])], pa.binary())})
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sketch, "doc_id long, grams long, signature binary")
 
@@ -86,12 +91,16 @@ def _child(sampled: np.ndarray, elements: np.ndarray) -> np.ndarray:
     return mix(sampled + elements.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
+def _matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(len(signatures), -1)
+
+
 def _tables(batches, rows: int = 4096):
-    """Batches in slices with their signatures as a matrix."""
+    """Batches in slices with their signatures as a matrix, without the sizes."""
     for batch in batches:
         for at in range(0, len(batch), rows):
             part = batch.slice(at, rows)
-            yield part, np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint32).reshape(-1, SIZE)
+            yield part, _matrix(part.column("signature"))[:, :SIZE]
 
 
 def _first_buckets(sets: DataFrame) -> DataFrame:
@@ -139,13 +148,28 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
 
 
 def _signature_comparer(values: pa.ChunkedArray):
-    """Compares sets by how many elements of their signatures agree; two small sets are always worth an exact comparison."""
-    table = np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, SIZE)
-    few = own_values(table) < FEW
+    """Compares sets by how many elements of their signatures agree, and two small sets by how many rule the similarity out.
+
+    Similar sets differ in no more elements than a quarter of the smaller one. Each bin whose own values differ takes one
+    such element, so small similar sets are always found, and hardly any others. A set of unknown size may differ in every bin.
+    """
+    matrix = _matrix(values)
+    table, own_only = matrix[:, :SIZE], own_values(matrix[:, :SIZE])
+    few = own_only.sum(1) < FEW
+    own_only = np.where(own_only, table, 0)
+    most = matrix[:, SIZE] * (1 / MIN_SIMILARITY - 1) if matrix.shape[1] > SIZE else np.full(len(matrix), SIZE)
 
     def within(start: int, stop: int):
-        own, small = table[start:stop], few[start:stop]
-        return lambda i, rows: ((own[rows] == own[i]).mean(1) >= LIKELY) | small[rows] & small[i], lambda i, j: True
+        every, own, small, differing = (x[start:stop] for x in (table, own_only, few, most))
+
+        def likely(i: int, rows: np.ndarray) -> np.ndarray:
+            both = small[rows] & small[i]
+            found = np.zeros(len(rows), bool)
+            found[~both] = (every[rows[~both]] == every[i]).mean(1) >= LIKELY
+            found[both] = (own[rows[both]] != own[i]).sum(1) <= np.minimum(differing[rows[both]], differing[i])
+            return found
+
+        return likely, lambda i, j: True
 
     return within
 

@@ -32,8 +32,8 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def own_values(table: np.ndarray) -> np.ndarray:
-    """How many values of each signature are not borrowed from the next bin."""
-    return (table != np.roll(table, -1, axis=1) + _BORROWED).sum(1)
+    """Which values of each signature are not borrowed from the next bin."""
+    return table != np.roll(table, -1, axis=1) + _BORROWED
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:

@@ -180,6 +180,14 @@ def test_small_similar_sets_are_always_compared():
             assert likely(0, np.array([1])).all()
 
 
+def test_small_sets_with_one_common_phrase_are_not_grouped(spark):
+    # Made-up texts: each repeats the same word and adds words of its own, so that all share one 5-gram but none is similar.
+    texts = ["la " * 9 + prose(k, 12 + k % 5) for k in range(40)] + ["la " * 9 + prose(3, 60), "la " * 9 + prose(3, 61)]
+    sets = near_documents._sketch(table(spark, texts)).withColumnRenamed("doc_id", "id")
+    edges = {(min(r), max(r)) for r in near_documents.candidate_edges(sets.select("id", "signature")).collect()}
+    assert edges == {(40, 41)}
+
+
 def test_benchmark_passages(spark):
     item = prose(4, 30)
     edited = item.replace("stone", "stane", 1)
