@@ -30,6 +30,10 @@ def nfkc_array(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(values.offsets, nfkc(values.values), mask=values.is_null())
 
 
+# Else a filter on its result would normalise every string a second time, in further Python workers.
+nfkc_array = nfkc_array.asNondeterministic()
+
+
 def strip_unicode_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

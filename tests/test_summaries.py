@@ -219,3 +219,11 @@ def test_normalisation_of_whole_columns():
 
     for strings in ([], [None], ["e", "\u0301x", "ﬁ", None, "", "ＡＢ　１", "Å"], ["a\0é", "e\u0301"]):
         assert nfkc(pa.array(strings, pa.string())).to_pylist() == [s and unicodedata.normalize("NFKC", s) for s in strings]
+
+
+def test_lines_are_normalised_once_when_only_valid_ones_are_kept(spark, capsys):
+    lines = spark.createDataFrame(LINES, "line_id long, file_name string, line_no int, line string")
+    valid = ops.csv_parse(lines).where("valid")
+    valid.explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r["line_id"] for r in valid.collect()} == {i for i, reason in EXPECTED_REASON.items() if reason is None}
