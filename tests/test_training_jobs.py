@@ -169,6 +169,21 @@ def test_every_submitted_run_is_launched(spark, tables):
     same(checkpoint_store.read_models(spark, got[5]["checkpoint_dir"].rsplit("/", 1)[0], {5: 2}), net)
 
 
+def test_finished_run_resumes_without_a_data_folder(spark, tmp_path):
+    """Run 1 has trained all its epochs, run 2 was submitted for none: neither needs images or a learning rate."""
+    runs = [(1, START, "owner", "--num_epochs 2 --lr fast", [4]), (2, START, "owner", "--num_epochs 0", [4])]
+    spark.createDataFrame(runs, "run_id long, submitted_at timestamp, owner string, argv string, hidden array<int>").write.parquet(f"{tmp_path}/train_runs.parquet")
+    first = model.xavier_init(spark, (784, 4, 10))
+    saved = first.select(F.lit(1).cast("long").alias("run_id"), F.explode(F.array(F.lit(1), F.lit(2))).alias("epoch"), F.lit(0).alias("rank"), "layer", "out_idx", "in_idx", "value")
+    saved.withColumn("value", F.col("value") + F.col("epoch")).write.parquet(f"{tmp_path}/param_checkpoints.parquet")
+    files = [(e, 1, e, 0, f"-000{e}.params", START, True, 3190) for e in (1, 2)]
+    spark.createDataFrame(files, "file_id long, run_id long, epoch int, rank int, path string, written_at timestamp, committed boolean, n_params long").write.parquet(f"{tmp_path}/checkpoint_files.parquet")
+    expected = {(r["layer"], r["out_idx"], r["in_idx"]): r["value"] for r in first.collect()}
+    for added, run in ((2, None), (0, 2)):
+        got = {(r["layer"], r["out_idx"], r["in_idx"]): r["value"] for r in training.resume_training(spark, str(tmp_path), run).collect()}
+        assert got == {k: v + added for k, v in expected.items()}
+
+
 def test_label_review_finds_wrong_and_missing_labels(spark, tables):
     got = {(r["image_set"], r["record_no"]): r for r in training.label_review(spark, tables, epochs=8).collect()}
     assert (got[A, 7]["label"], got[A, 7]["prediction"]) == (2, 1) and got[A, 7]["label_probability"] < got[A, 7]["confidence"]
