@@ -184,6 +184,13 @@ def test_finished_run_resumes_without_a_data_folder(spark, tmp_path):
         assert got == {k: v + added for k, v in expected.items()}
 
 
+def test_models_of_launched_runs_stay_off_the_driver(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(engine, "_collect_nets", lambda *_: pytest.fail("models were collected"))
+    models = {k: (A, (784, 4, 10), 0.1, 2) for k in (1, 2, 3)}
+    assert training.train_side_by_side(spark, data_prep.examples_frame(spark, tables), models, str(tmp_path), hold_out=True).count() == 6
+    assert len(checkpoint_store.complete_folders(f"{tmp_path}/checkpoints")) == 6
+
+
 def test_label_review_finds_wrong_and_missing_labels(spark, tables):
     got = {(r["image_set"], r["record_no"]): r for r in training.label_review(spark, tables, epochs=8).collect()}
     assert (got[A, 7]["label"], got[A, 7]["prediction"]) == (2, 1) and got[A, 7]["label_probability"] < got[A, 7]["confidence"]
