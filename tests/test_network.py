@@ -1,5 +1,7 @@
 """The NumPy network kernel on a network small enough to check by hand."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -82,3 +84,26 @@ def test_long_form_round_trip():
     for (w, b), (w2, b2) in zip(net, back):
         assert np.array_equal(w, w2) and np.array_equal(b, b2)
     assert len(cols["value"]) == network.n_params(net) == 2 * 4 + 4 * 3
+
+
+def test_steps_in_place_equal_plain_ones_and_reuse_their_memory():
+    rng = np.random.default_rng(5)
+    plain = [(rng.normal(size=(40, 784)) / 28, np.zeros(40)), (rng.normal(size=(10, 40)) / 6, np.zeros(10))]
+    learner, given = network.Descent(plain), plain[0][0].copy()
+    x, y = rng.random((6, 32, 784)), rng.integers(0, 10, (6, 32))
+    for k in range(6):
+        _, pred, loss = network.score(plain, x[k], y[k])
+        grads, _ = network.gradient_sums(plain, x[k], y[k])
+        plain = network.sgd_step(plain, grads, 32, 0.1, 1e-4)
+        if k == 5:
+            tracemalloc.start()
+        n_correct, total = learner.step(x[k], y[k], 0.1, 1e-4)
+        assert n_correct == (pred == y[k]).sum() and total == pytest.approx(loss.sum())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < given.nbytes / 4
+    for (w, b), (w2, b2) in zip(plain, learner.net):
+        np.testing.assert_allclose(w, w2, rtol=1e-12, atol=1e-15)
+        np.testing.assert_allclose(b, b2, rtol=1e-12, atol=1e-15)
+    learner.restart([(given, plain[0][1]), plain[1]])
+    assert np.array_equal(learner.net[0][0], given)
