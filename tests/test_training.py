@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from digitspark.operators import model, network
 from digitspark.operators.training import TrainSpec, prepare_examples, train
 from digitspark.plans.training import fit
+from digitspark.sources import checkpoint_store
 
 N = 700
 WIDTHS = (784, 8, 10)
@@ -157,3 +158,12 @@ def test_bad_pixels_fail_training(spark, start, bad):
     df = spark.createDataFrame(rows, "image_id BIGINT, pixels BINARY, label INT")
     with pytest.raises(ValueError, match="ragged"):
         fit(spark, df, hidden=(8,), epochs=1, start=start)
+
+
+def test_more_shards_than_tasks_save_the_model_that_was_averaged(spark, examples, start, monkeypatch, tmp_path):
+    # Five shards don't fit the session's four tasks. A checkpoint must not take another job, which would average again.
+    monkeypatch.setattr(checkpoint_store, "write_model", lambda *_: pytest.fail("the model was averaged again"))
+    result = fit(spark, examples, hidden=(8,), epochs=2, shards=5, start=start, checkpoint_root=str(tmp_path))
+    for epoch in (1, 2):
+        close(checkpoint_store.load_network(str(tmp_path), 0, epoch), numpy_train(start, epoch, shards=5))
+    close(result.nets[0], numpy_train(start, 2, shards=5))
